@@ -7,6 +7,8 @@ Jobs share the cleaned corpus and the fitted feature space through
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,9 +29,11 @@ from hookline.operators.features import (
 )
 from hookline.operators.models import fold_average_weights as _fold_average_weights
 from hookline.operators.models import score_all_models
-from hookline.operators.scoring import normalise_messages, score_normalised, top_contributions_long
+from hookline.operators.scoring import SCORE_COLUMNS, normalise_messages, score_normalised, top_contributions_long
 from hookline.plans.dataset import MailDataset
 from hookline.session import work_dir
+from hookline.sources import message_files
+from hookline.streaming import inbox as inbox_streams
 from hookline.sources.store import new_version, publish
 
 INBOX_KEYS = ["message_id", "received_at"]
@@ -331,14 +335,10 @@ def write_scored(spark: SparkSession, scored: DataFrame, name: str) -> DataFrame
 
 
 def score_messages(spark: SparkSession, root: str, model: str = "svm") -> DataFrame:
-    scored = scored_inbox(spark, root, model).select(*INBOX_KEYS, *_score_cols())
+    scored = scored_inbox(spark, root, model).select(*INBOX_KEYS, *SCORE_COLUMNS)
     return write_scored(spark, scored, f"inbox-{model}")
 
 
-def _score_cols() -> list[str]:
-    return ["probability", "prediction", "verdict", "confidence", "signals", "explanation", "warnings"]
-
-
 def top_signal_contributions(spark: SparkSession, root: str, model: str = "svm", k: int = 5) -> DataFrame:
     return top_contributions_long(scored_inbox(spark, root, model, k), INBOX_KEYS)
 
@@ -368,3 +368,85 @@ __all__ = [
     "SUBJECT_MAX_TERMS",
     "SUBJECT_MIN_DF",
 ]
+
+
+# -- raw message files -------------------------------------------------------------
+
+def ingest_message_files(spark: SparkSession, root: str) -> DataFrame:
+    """Body, subject, sender and parse error of every raw message file."""
+    return message_files.ingest_message_files(_ds(spark, root).files())
+
+
+def message_file_parts(spark: SparkSession, root: str) -> DataFrame:
+    """MIME parts of every ``.eml`` file and whether each feeds the body."""
+    return message_files.message_file_parts(_ds(spark, root).files())
+
+
+def scored_files(spark: SparkSession, files: DataFrame, root: str, model: str = "svm") -> DataFrame:
+    """Parse and score message files with a given model (lazy)."""
+    ds = _ds(spark, root)
+    parsed = message_files.ingest_message_files(files)
+    normal = normalise_messages(parsed, ["path", "parse_error"])
+    scored = score_normalised(normal, ds.feature_space(), ds.given_models()[model], ["path", "parse_error"])
+    return scored.select("path", "parse_error", *SCORE_COLUMNS)
+
+
+def score_message_files(spark: SparkSession, root: str, model: str = "svm") -> DataFrame:
+    """Every message file parsed and scored; the scored table is written."""
+    scored = scored_files(spark, _ds(spark, root).files(), root, model)
+    return write_scored(spark, scored, f"files-{model}")
+
+
+# -- streams ---------------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
+    key = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
+    base = f"{work_dir(spark)}/streams/{name}/{key}"
+    return f"{base}/sink", f"{base}/checkpoint"
+
+
+def stream_score_inbox(spark: SparkSession, root: str, model: str = "svm") -> DataFrame:
+    """Score the inbox as a stream into an append-only table; returns the table."""
+    ds = _ds(spark, root)
+    source = ds.path("inbox_messages")
+    sink, checkpoint = _stream_dirs(spark, f"score-{model}", source)
+    stream = inbox_streams.read_stream(spark, ds.root, ds.inbox().schema, "inbox_messages.parquet")
+    query = inbox_streams.stream_score(stream, ds.feature_space(), ds.given_models()[model], sink, checkpoint)
+    inbox_streams.run_to_end(query)
+    return spark.read.parquet(sink)
+
+
+def stream_dedup_inbox(spark: SparkSession, root: str) -> DataFrame:
+    """One row per message with delivery count, from the inbox stream."""
+    ds = _ds(spark, root)
+    source = ds.path("inbox_messages")
+    sink_path, checkpoint = _stream_dirs(spark, "dedup", source)
+    sink = inbox_streams.BatchSink(sink_path)
+    stream = inbox_streams.read_stream(spark, ds.root, ds.inbox().schema, "inbox_messages.parquet")
+    inbox_streams.run_to_end(inbox_streams.stream_dedup(stream, sink, checkpoint))
+    return inbox_streams.read_dedup(spark, sink)
+
+
+def stream_hourly_verdicts(spark: SparkSession, root: str, model: str = "svm") -> DataFrame:
+    """Hourly message and phishing counts by send time, from the inbox stream."""
+    ds = _ds(spark, root)
+    source = ds.path("inbox_messages")
+    sink_path, checkpoint = _stream_dirs(spark, f"hourly-{model}", source)
+    sink = inbox_streams.BatchSink(sink_path)
+    stream = inbox_streams.read_stream(spark, ds.root, ds.inbox().schema, "inbox_messages.parquet")
+    query = inbox_streams.stream_hourly(stream, ds.feature_space(), ds.given_models()[model], sink, checkpoint)
+    inbox_streams.run_to_end(query)
+    return inbox_streams.read_hourly(spark, sink)
+
+
+def stream_score_message_files(spark: SparkSession, root: str, model: str = "svm") -> DataFrame:
+    """Score each listed message file once as it arrives; returns the sink table."""
+    ds = _ds(spark, root)
+    source = ds.path("mail_files")
+    sink, checkpoint = _stream_dirs(spark, f"files-{model}", source)
+    listing = inbox_streams.read_stream(spark, ds.root, ds.files().schema, "mail_files.parquet")
+    query = inbox_streams.stream_score_files(
+        listing, lambda files: scored_files(spark, files, root, model), sink, checkpoint
+    )
+    inbox_streams.run_to_end(query)
+    return spark.read.parquet(sink)
