@@ -19,6 +19,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 _ASCII_ONLY = r"^[\x00-\x7F]*$"
@@ -48,7 +49,7 @@ def terms_py(value: str | None) -> list[str]:
     return tokens + [f"{a} {b}" for a, b in zip(tokens, tokens[1:])]
 
 
-@pandas_udf("array<string>")
+@pandas_udf(T.ArrayType(T.StringType()))
 def _tokenize_unicode(values: pd.Series) -> pd.Series:
     return pd.Series([None if v is None else tokenize_py(v) for v in values], dtype=object)
 
