@@ -91,10 +91,11 @@ def term_flags(terms_col: Column) -> Column:
     linear in the row's length however the optimizer merges projections.
     """
     occurrences = F.transform(
-        terms_col, lambda t: F.struct(t.alias("term"), F.lit(1).cast("long").alias("occ"), F.lit(0).cast("long").alias("doc"))
+        terms_col,
+        lambda t: F.named_struct(F.lit("term"), t, F.lit("occ"), F.lit(1).cast("long"), F.lit("doc"), F.lit(0).cast("long")),
     )
     distinct = F.transform(
         F.array_distinct(terms_col),
-        lambda t: F.struct(t.alias("term"), F.lit(0).cast("long").alias("occ"), F.lit(1).cast("long").alias("doc")),
+        lambda t: F.named_struct(F.lit("term"), t, F.lit("occ"), F.lit(0).cast("long"), F.lit("doc"), F.lit(1).cast("long")),
     )
     return F.concat(occurrences, distinct)

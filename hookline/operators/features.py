@@ -123,7 +123,9 @@ VOCAB_SCHEMA = T.StructType(
 
 def _tag_block(block: str):
     def tag(x: Column) -> Column:
-        return F.struct(F.lit(block).alias("block"), x["term"].alias("term"), x["occ"].alias("occ"), x["doc"].alias("doc"))
+        return F.named_struct(
+            F.lit("block"), F.lit(block), F.lit("term"), x["term"], F.lit("occ"), x["occ"], F.lit("doc"), x["doc"]
+        )
 
     return tag
 
@@ -250,7 +252,9 @@ def _tfidf_block(counts: Column, idf: list[float]) -> tuple[Column, Column]:
     idf_arr = const_array(idf, "double")
     raw = F.zip_with(u["indices"], u["values"], lambda i, c: (F.lit(1.0) + F.log(c)) * F.element_at(idf_arr, i + 1))
     norm = F.sqrt(F.aggregate(raw, F.lit(0.0), lambda acc, x: acc + x * x))
-    values = F.transform(raw, lambda x: x / norm)
+    # lambdas read only their arguments: an outer expression inside a lambda
+    # would be evaluated again for every element
+    values = F.zip_with(raw, F.array_repeat(norm, F.size(raw)), lambda x, n: x / n)
     return u["indices"], values
 
 
@@ -282,22 +286,28 @@ def featurize(
     staged = staged.withColumns(
         {"__bi": b_idx, "__bv": b_val, "__si": s_idx, "__sv": s_val, "signals_scaled": scaled}
     )
-    sig_positions = F.filter(F.sequence(F.lit(0), F.lit(N_SIGNALS - 1)), lambda i: F.element_at("signals_scaled", i + 1) != 0)
+    nonzero = F.filter(
+        F.zip_with(
+            F.sequence(F.lit(b + s), F.lit(b + s + N_SIGNALS - 1)),
+            F.col("signals_scaled"),
+            lambda i, v: F.named_struct(F.lit("i"), i, F.lit("v"), v),
+        ),
+        lambda x: x["v"] != 0,
+    )
+    staged = staged.withColumn("__sig", nonzero)
     out = staged.withColumns(
         {
             "fx_idx": F.concat(
                 F.col("__bi"),
                 F.transform("__si", lambda i: i + F.lit(b)),
-                F.transform(sig_positions, lambda i: i + F.lit(b + s)),
-            ),
-            "fx_val": F.concat(
-                F.col("__bv"), F.col("__sv"), F.filter("signals_scaled", lambda x: x != 0)
+                F.transform("__sig", lambda x: x["i"]),
             ),
+            "fx_val": F.concat(F.col("__bv"), F.col("__sv"), F.transform("__sig", lambda x: x["v"])),
             "body_hits": F.size("__bi").cast("long"),
             "subject_hits": F.size("__si").cast("long"),
         }
     )
-    drop = ["__bt", "__st", "__bc", "__sc", "__bi", "__bv", "__si", "__sv"]
+    drop = ["__bt", "__st", "__bc", "__sc", "__bi", "__bv", "__si", "__sv", "__sig"]
     if not keep_signals:
         drop += list(SIGNAL_NAMES)
     return out.drop(*drop)

@@ -99,18 +99,32 @@ def sigmoid_prob(margin: Column, slope: float, offset: float) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(slope) * margin + F.lit(offset)))
 
 
+def with_fold_margins(df: DataFrame, models: dict[str, LinearModel]) -> DataFrame:
+    """Append one margin column per model and fold, each computed exactly once.
+
+    The margins leave the projection through a one-row ``inline`` (a
+    Generate), so later expressions read them as plain columns and the
+    optimizer cannot copy the dot products into every place that uses them.
+    """
+    margins = [
+        (F.lit(f.intercept) + dot(f.weights)).alias(_margin_col(name, f.fold))
+        for name, m in sorted(models.items())
+        for f in m.folds
+    ]
+    return df.select("*", F.inline(F.array(F.struct(*margins))))
+
+
+def _margin_col(model: str, fold: int) -> str:
+    return f"__margin_{model}_{fold}"
+
+
 def model_scores(model: LinearModel) -> Column:
-    """``struct<margin, probability, prediction>`` of a model for the current row."""
-    margins = [F.lit(f.intercept) + dot(f.weights) for f in model.folds]
+    """``struct<margin, probability, prediction>`` from the model's fold-margin columns."""
     k = float(len(model.folds))
-    margin_cols = F.array(*margins)
-    slopes = [f.slope for f in model.folds]
-    offsets = [f.offset for f in model.folds]
-    probs = F.array(
-        *[sigmoid_prob(F.element_at(margin_cols, i + 1), slopes[i], offsets[i]) for i in range(len(model.folds))]
-    )
-    margin = F.aggregate(margin_cols, F.lit(0.0), lambda a, x: a + x) / F.lit(k)
-    probability = F.aggregate(probs, F.lit(0.0), lambda a, x: a + x) / F.lit(k)
+    cols = [F.col(_margin_col(model.name, f.fold)) for f in model.folds]
+    margin = sum(cols[1:], cols[0]) / F.lit(k)
+    probs = [sigmoid_prob(c, f.slope, f.offset) for c, f in zip(cols, model.folds)]
+    probability = sum(probs[1:], probs[0]) / F.lit(k)
     return F.struct(
         margin.alias("margin"),
         probability.alias("probability"),
@@ -118,15 +132,20 @@ def model_scores(model: LinearModel) -> Column:
     )
 
 
+def drop_fold_margins(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith("__margin_")])
+
+
 def score_all_models(df: DataFrame, models: dict[str, LinearModel], keys: list[str]) -> DataFrame:
     """One row per input row and model: ``model``, ``margin``, ``probability``, ``prediction``."""
+    staged = with_fold_margins(df.select(*keys, "fx_idx", "fx_val"), models)
     per_model = F.array(
         *[
             F.struct(F.lit(name).alias("model"), model_scores(m).alias("s"))
             for name, m in sorted(models.items())
         ]
     )
-    out = df.select(*keys, F.explode(per_model).alias("x"))
+    out = staged.select(*keys, F.explode(per_model).alias("x"))
     return out.select(*keys, "x.model", "x.s.margin", "x.s.probability", "x.s.prediction")
 
 

@@ -22,7 +22,7 @@ from hookline.functions.vocabulary import (
     SIGNAL_PHRASES,
 )
 from hookline.operators.features import FeatureSpace, const_array, featurize
-from hookline.operators.models import LinearModel, model_scores, signal_weights
+from hookline.operators.models import LinearModel, model_scores, signal_weights, with_fold_margins
 
 SIGNAL_STRUCT = "array<struct<name:string,contribution:double,direction:string>>"
 FALLBACK_EXPLANATION = "The prediction relied mostly on text patterns learned from training data."
@@ -71,12 +71,13 @@ def ranked_contributions(weights: list[float], k: int) -> Column:
     """
     names = const_array(list(SIGNAL_NAMES), "string")
     w = const_array([float(x) for x in weights], "double")
-    items = F.transform(
+    items = F.zip_with(
+        F.col("signals_scaled"),
         F.sequence(F.lit(1), F.lit(len(SIGNAL_NAMES))),
-        lambda i: F.struct(
-            F.element_at(names, i).alias("name"),
-            (F.element_at(w, i) * F.element_at("signals_scaled", i)).alias("contribution"),
-            i.alias("order"),
+        lambda v, i: F.named_struct(
+            F.lit("name"), F.element_at(names, i),
+            F.lit("contribution"), F.element_at(w, i) * v,
+            F.lit("order"), i,
         ),
     )
 
@@ -93,11 +94,11 @@ def ranked_contributions(weights: list[float], k: int) -> Column:
     top = F.slice(F.array_sort(items, compare), 1, k)
     return F.transform(
         top,
-        lambda x: F.struct(
-            x["name"].alias("name"),
-            x["contribution"].alias("contribution"),
-            F.when(x["contribution"] >= 0, "phishing").otherwise("legitimate").alias("direction"),
-            x["order"].alias("order"),
+        lambda x: F.named_struct(
+            F.lit("name"), x["name"],
+            F.lit("contribution"), x["contribution"],
+            F.lit("direction"), F.when(x["contribution"] >= 0, F.lit("phishing")).otherwise(F.lit("legitimate")),
+            F.lit("order"), x["order"],
         ),
     )
 
@@ -105,10 +106,9 @@ def ranked_contributions(weights: list[float], k: int) -> Column:
 def explanation(signals: Column, is_phishing: Column) -> Column:
     """One sentence naming up to three signals that agree with the verdict."""
     phrases = F.create_map(*[F.lit(x) for kv in SIGNAL_PHRASES.items() for x in kv])
-    agreeing = F.filter(
-        signals,
-        lambda s: F.when(is_phishing, s["contribution"] > 0).otherwise(s["contribution"] < 0),
-    )
+    agreeing = F.when(
+        is_phishing, F.filter(signals, lambda s: s["contribution"] > 0)
+    ).otherwise(F.filter(signals, lambda s: s["contribution"] < 0))
     chosen = F.slice(agreeing, 1, 3)
     chosen = F.when(F.size(chosen) == 0, F.slice(signals, 1, 1)).otherwise(chosen)
     words = F.transform(
@@ -163,21 +163,22 @@ def score_normalised(
     order) and ``margin`` for the reports built on top.
     """
     extra = extra or []
-    feats = featurize(df, space, keep_signals=False)
-    scored = feats.withColumns(
-        {
-            "__m": model_scores(model),
-            "ranked": ranked_contributions(signal_weights(model, space), k),
-            "word_count": word_count(F.col("text")),
-            "vocab_hits": F.col("body_hits") + F.col("subject_hits"),
-        }
+    feats = with_fold_margins(featurize(df, space, keep_signals=False), {model.name: model})
+    scored = feats.select(
+        "*",
+        F.inline(F.array(model_scores(model))),
+        ranked_contributions(signal_weights(model, space), k).alias("ranked"),
+        word_count(F.col("text")).alias("word_count"),
+        (F.col("body_hits") + F.col("subject_hits")).alias("vocab_hits"),
     )
-    p = F.col("__m.probability")
-    pred = F.col("__m.prediction")
+    p = F.col("probability")
+    pred = F.col("prediction")
     is_phish = pred == 1
     signals = F.transform(
         "ranked",
-        lambda x: F.struct(x["name"].alias("name"), x["contribution"].alias("contribution"), x["direction"].alias("direction")),
+        lambda x: F.named_struct(
+            F.lit("name"), x["name"], F.lit("contribution"), x["contribution"], F.lit("direction"), x["direction"]
+        ),
     )
     return scored.select(
         *keys,
@@ -189,7 +190,7 @@ def score_normalised(
         signals.cast(SIGNAL_STRUCT).alias("signals"),
         explanation(F.col("ranked"), is_phish).alias("explanation"),
         warnings(F.col("word_count"), F.col("vocab_hits")).alias("warnings"),
-        F.col("__m.margin").alias("margin"),
+        F.col("margin"),
         "ranked",
         "word_count",
         "vocab_hits",
