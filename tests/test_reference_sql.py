@@ -1,0 +1,30 @@
+"""Corpus jobs against their DuckDB reference statements."""
+
+from __future__ import annotations
+
+import math
+import os
+
+import duckdb
+import pytest
+
+from hookline.plans import queries as q
+from hookline.plans.reference_sql import REFERENCE_SQL
+
+
+def _rows(values):
+    out = []
+    for row in values:
+        out.append(tuple(None if (isinstance(v, float) and math.isnan(v)) else (round(v, 9) if isinstance(v, float) else v) for v in row))
+    return sorted(out, key=repr)
+
+
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_matches_duckdb(spark, small, name, scale):
+    root = small if scale == "sf0.01" else os.path.join(os.path.dirname(small), "odd")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW mail_corpus AS SELECT * FROM read_parquet('{root}/mail_corpus.parquet')")
+    want = con.execute(REFERENCE_SQL[name]).fetchall()
+    got = getattr(q, name)(spark, root).collect()
+    assert _rows(map(tuple, got)) == _rows(want)
