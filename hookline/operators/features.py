@@ -355,3 +355,27 @@ def space_from_rows(data: dict) -> FeatureSpace:
         max_abs=[float(x) for x in data["max_abs"]],
         params=data.get("params", {}),
     )
+
+
+class FeatureExtractor:
+    """Fit-then-transform wrapper over :class:`FeatureSpace`.
+
+    ``fit`` learns the vocabularies and signal scales from training rows;
+    ``transform`` appends the feature arrays and fails if called first.
+    """
+
+    def __init__(self, **params):
+        self.params = params
+        self.space: FeatureSpace | None = None
+
+    def fit(self, train: DataFrame) -> "FeatureExtractor":
+        self.space = fit_feature_space(train, **self.params)
+        return self
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        if self.space is None:
+            raise RuntimeError("fit the feature extractor before transforming")
+        return featurize(df, self.space, keep_signals=False)
+
+    def fit_transform(self, train: DataFrame) -> DataFrame:
+        return self.fit(train).transform(train)

@@ -11,16 +11,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _stats_aggs() -> list[Column]:
+def _stats_aggs(text_length: Column | None = None, has_sender: Column | None = None) -> list[Column]:
     n = F.count(F.lit(1))
     phish = F.count_if(F.col("label") == 1)
+    length = F.length("text") if text_length is None else text_length
+    sender = F.count("sender_email") if has_sender is None else F.count_if(has_sender)
     return [
         n.alias("n_total"),
         phish.alias("n_phishing"),
         (n - phish).alias("n_legit"),
         F.coalesce(F.try_divide(phish.cast("double"), n.cast("double")), F.lit(0.0)).alias("pct_phishing"),
-        F.coalesce(F.avg(F.length("text").cast("double")), F.lit(0.0)).alias("avg_text_length"),
-        F.count("sender_email").alias("n_with_sender"),
+        F.coalesce(F.avg(length.cast("double")), F.lit(0.0)).alias("avg_text_length"),
+        sender.alias("n_with_sender"),
     ]
 
 
@@ -62,20 +64,29 @@ def split_source_statistics(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def report_columns(cleaned: DataFrame) -> DataFrame:
+    """The few columns the corpus report needs, so no text crosses a shuffle."""
+    return cleaned.select(
+        "row_id", "label", "split", "dataset_name",
+        F.length("text").alias("text_length"), F.col("sender_email").isNotNull().alias("has_sender"),
+    )
+
+
 def corpus_report(cleaned_with_role: DataFrame) -> DataFrame:
     """Statistics per report part (full, train, validation, test) with per-source counts.
 
-    The input carries ``role`` ('train' or 'validation' for train rows, null
-    otherwise). Each part has a totals row (``dataset_name`` null) and one row
-    per non-null source; every row repeats the part's statistics and
-    ``n_source`` counts the part's rows of that source.
+    The input is :func:`report_columns` plus ``role`` ('train' or
+    'validation' for train rows, null otherwise). Each part has a totals row
+    (``dataset_name`` null) and one row per non-null source; every row
+    repeats the part's statistics and ``n_source`` counts the part's rows of
+    that source.
     """
     part = (
         F.when(F.col("split") == "train", F.col("role"))
         .when(F.col("split") == "test", F.lit("test"))
     )
     parts = cleaned_with_role.withColumn("part", F.explode(F.array_compact(F.array(F.lit("full"), part))))
-    totals = parts.groupBy("part").agg(*_stats_aggs())
+    totals = parts.groupBy("part").agg(*_stats_aggs(F.col("text_length"), F.col("has_sender")))
     sources = (
         parts.filter(F.col("dataset_name").isNotNull())
         .groupBy("part", "dataset_name")
@@ -118,9 +129,11 @@ def top_senders(cleaned: DataFrame, k: int = 20) -> DataFrame:
             F.countDistinct("sender").alias("n_forms"),
         )
     )
+    # the distributed top-k keeps k rows per task; only those k are numbered
+    top = per.orderBy(F.desc("n"), F.asc("sender_email")).limit(k)
     w = Window.orderBy(F.desc("n"), F.asc("sender_email"))
-    top = per.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    return top.select(F.col("rank").cast("int"), "sender_email", "n", "n_phishing", "pct_phishing", "n_forms")
+    ranked = top.withColumn("rank", F.row_number().over(w))
+    return ranked.select(F.col("rank").cast("int"), "sender_email", "n", "n_phishing", "pct_phishing", "n_forms")
 
 
 def approx_distinct_senders(cleaned: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -134,11 +134,11 @@ def sample_phishing_preview(spark: SparkSession, root: str, seed: int = 0) -> Da
 
 
 def corpus_report(spark: SparkSession, root: str, val_size: float = 0.15, seed: int = 42) -> DataFrame:
-    ds = _ds(spark, root)
-    cleaned = ds.cleaned()
-    roles = splits.stratified_validation_split(ds.split("train"), val_size, seed).select("row_id", "role")
-    with_role = cleaned.join(roles, "row_id", "left")
-    return stats.corpus_report(with_role)
+    slim = stats.report_columns(_ds(spark, root).cleaned())
+    extra = ["split", "dataset_name", "text_length", "has_sender"]
+    train = splits.stratified_validation_split(slim.filter(F.col("split") == "train"), val_size, seed, keep=extra)
+    others = slim.filter(F.col("split") != "train").withColumn("role", F.lit(None).cast("string"))
+    return stats.corpus_report(train.unionByName(others))
 
 
 # -- signals -------------------------------------------------------------------
