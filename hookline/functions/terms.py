@@ -5,14 +5,20 @@ combining marks, then split into tokens: maximal runs of two or more word
 characters (Python's Unicode word class). Terms are the tokens and every pair
 of consecutive tokens joined by a space.
 
-Pure-ASCII strings never change under NFKD and their word class is
-``[a-z0-9_]`` once lower-cased, so they are tokenised by a native regular
-expression. Other strings go to a pandas UDF that applies Python's own
-``unicodedata`` and ``re`` on the executors; Spark has no NFKD function.
+Spark has no NFKD function, but for most characters the whole fold
+(lower-case, decompose, drop marks) maps one character to at most one
+character. Those folds form a single native ``translate`` table, derived at
+import from Python's ``unicodedata``, and Python's word class becomes a
+native regular-expression class, so such strings never leave the JVM.
+Strings holding a character whose fold is longer (ligatures, Hangul
+syllables), whose lower case depends on context (capital sigma), or that lies
+outside the Basic Multilingual Plane go to a pandas UDF that applies Python's
+own ``unicodedata`` and ``re`` on the executors.
 """
 
 from __future__ import annotations
 
+import functools
 import re
 import unicodedata
 
@@ -22,9 +28,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-_ASCII_ONLY = r"^[\x00-\x7F]*$"
-_ASCII_TOKEN = r"[a-z0-9_]{2,}"
 _WORD_RUN = re.compile(r"\w\w+")
+# lower-casing of capital sigma depends on its neighbours
+_CONTEXT_LOWER = "\u03a3"
 _COMBINING: dict[int, None] | None = None
 
 
@@ -49,6 +55,62 @@ def terms_py(value: str | None) -> list[str]:
     return tokens + [f"{a} {b}" for a, b in zip(tokens, tokens[1:])]
 
 
+def _fold(ch: str) -> str:
+    folded = unicodedata.normalize("NFKD", ch.lower())
+    return "".join(c for c in folded if not unicodedata.combining(c))
+
+
+def _class(code_points: list[int]) -> str:
+    """A Java regex character class for a sorted list of code points."""
+    parts = []
+    start = prev = None
+    for cp in code_points:
+        if start is None:
+            start = prev = cp
+        elif cp == prev + 1:
+            prev = cp
+        else:
+            parts.append((start, prev))
+            start = prev = cp
+    if start is not None:
+        parts.append((start, prev))
+    return "[" + "".join(f"\\x{{{a:X}}}" if a == b else f"\\x{{{a:X}}}-\\x{{{b:X}}}" for a, b in parts) + "]"
+
+
+@functools.lru_cache(maxsize=1)
+def native_tables() -> tuple[str, str, str, str]:
+    """``(matching, replace, word_class, python_only_class)`` built from the rules.
+
+    ``translate(s, matching, replace)`` applies every one-character fold and
+    deletes characters that fold to nothing; ``word_class`` is Python's
+    ``\\w`` over the Basic Multilingual Plane; strings matching
+    ``python_only_class`` need the UDF.
+    """
+    singles_from, singles_to, deleted, python_only, word = [], [], [], [], []
+    for cp in range(0x10000):
+        if 0xD800 <= cp <= 0xDFFF:
+            continue
+        ch = chr(cp)
+        if ch.isalnum() or ch == "_":
+            word.append(cp)
+        if ch == _CONTEXT_LOWER:
+            python_only.append(cp)
+            continue
+        folded = _fold(ch)
+        if folded == ch:
+            continue
+        if len(folded) == 1:
+            singles_from.append(ch)
+            singles_to.append(folded)
+        elif not folded:
+            deleted.append(ch)
+        else:
+            python_only.append(cp)
+    outside_bmp = "\\x{10000}-\\x{10FFFF}"
+    python_class = _class(python_only)[:-1] + outside_bmp + "]"
+    return "".join(singles_from + deleted), "".join(singles_to), _class(word), python_class
+
+
 @pandas_udf(T.ArrayType(T.StringType()))
 def _tokenize_unicode(values: pd.Series) -> pd.Series:
     return pd.Series([None if v is None else tokenize_py(v) for v in values], dtype=object)
@@ -56,10 +118,12 @@ def _tokenize_unicode(values: pd.Series) -> pd.Series:
 
 def tokens(col: Column) -> Column:
     """``array<string>`` of tokens; null reads as ''."""
+    matching, replace, word, python_only = native_tables()
     s = F.coalesce(col, F.lit(""))
-    ascii_only = s.rlike(_ASCII_ONLY)
-    native = F.regexp_extract_all(F.lower(s), F.lit(_ASCII_TOKEN), 0)
-    return F.when(ascii_only, native).otherwise(_tokenize_unicode(F.when(~ascii_only, s)))
+    needs_python = s.rlike(python_only)
+    folded = F.translate(s, matching, replace)
+    native = F.regexp_extract_all(folded, F.lit(word + "{2,}"), 0)
+    return F.when(~needs_python, native).otherwise(_tokenize_unicode(F.when(needs_python, s)))
 
 
 def ngrams(tokens_col: Column) -> Column:
