@@ -60,55 +60,45 @@ def _fold(ch: str) -> str:
     return "".join(c for c in folded if not unicodedata.combining(c))
 
 
-def _class(code_points: list[int]) -> str:
-    """A Java regex character class for a sorted list of code points."""
-    parts = []
-    start = prev = None
-    for cp in code_points:
-        if start is None:
-            start = prev = cp
-        elif cp == prev + 1:
-            prev = cp
-        else:
-            parts.append((start, prev))
-            start = prev = cp
-    if start is not None:
-        parts.append((start, prev))
-    return "[" + "".join(f"\\x{{{a:X}}}" if a == b else f"\\x{{{a:X}}}-\\x{{{b:X}}}" for a, b in parts) + "]"
+# A private-use character: it marks text that the native path cannot fold.
+_NEEDS_PYTHON = "\ue000"
+_SEPARATOR = " "
 
 
 @functools.lru_cache(maxsize=1)
-def native_tables() -> tuple[str, str, str, str]:
-    """``(matching, replace, word_class, python_only_class)`` built from the rules.
-
-    ``translate(s, matching, replace)`` applies every one-character fold and
-    deletes characters that fold to nothing; ``word_class`` is Python's
-    ``\\w`` over the Basic Multilingual Plane; strings matching
-    ``python_only_class`` need the UDF.
+def native_tables() -> tuple[str, str]:
+    """``(matching, replace)`` for one ``translate`` pass, built from the rules.
+
+    Over the Basic Multilingual Plane, every character becomes what the
+    fold makes of it: a word character stays (folded), a character that is
+    not a word character (Python's ``\\w``) becomes a space, a character
+    that folds to nothing is deleted, and a character whose fold is longer
+    than one character (or whose lower case depends on context) becomes a
+    private-use marker, which sends the string to Python. Afterwards tokens
+    are simply the runs of two or more non-space characters.
     """
-    singles_from, singles_to, deleted, python_only, word = [], [], [], [], []
+    pairs_from, pairs_to, deleted = [], [], []
     for cp in range(0x10000):
         if 0xD800 <= cp <= 0xDFFF:
             continue
         ch = chr(cp)
-        if ch.isalnum() or ch == "_":
-            word.append(cp)
         if ch == _CONTEXT_LOWER:
-            python_only.append(cp)
-            continue
-        folded = _fold(ch)
-        if folded == ch:
-            continue
-        if len(folded) == 1:
-            singles_from.append(ch)
-            singles_to.append(folded)
-        elif not folded:
-            deleted.append(ch)
+            target = _NEEDS_PYTHON
         else:
-            python_only.append(cp)
-    outside_bmp = "\\x{10000}-\\x{10FFFF}"
-    python_class = _class(python_only)[:-1] + outside_bmp + "]"
-    return "".join(singles_from + deleted), "".join(singles_to), _class(word), python_class
+            folded = _fold(ch)
+            if not folded:
+                deleted.append(ch)
+                continue
+            if len(folded) > 1:
+                target = _NEEDS_PYTHON
+            elif folded.isalnum() or folded == "_":
+                target = folded
+            else:
+                target = _SEPARATOR
+        if target != ch:
+            pairs_from.append(ch)
+            pairs_to.append(target)
+    return "".join(pairs_from + deleted), "".join(pairs_to)
 
 
 @pandas_udf(T.ArrayType(T.StringType()))
@@ -116,14 +106,16 @@ def _tokenize_unicode(values: pd.Series) -> pd.Series:
     return pd.Series([None if v is None else tokenize_py(v) for v in values], dtype=object)
 
 
-def tokens(col: Column) -> Column:
-    """``array<string>`` of tokens; null reads as ''."""
-    matching, replace, word, python_only = native_tables()
-    s = F.coalesce(col, F.lit(""))
-    needs_python = s.rlike(python_only)
-    folded = F.translate(s, matching, replace)
-    native = F.regexp_extract_all(folded, F.lit(word + "{2,}"), 0)
-    return F.when(~needs_python, native).otherwise(_tokenize_unicode(F.when(needs_python, s)))
+def with_tokens(df: DataFrame, source: str, out: str) -> DataFrame:
+    """Append ``out``: the ``array<string>`` tokens of ``source`` (null reads as '')."""
+    matching, replace = native_tables()
+    s = F.coalesce(F.col(source), F.lit(""))
+    folded = f"__folded_{out}"
+    staged = df.withColumn(folded, F.translate(s, matching, replace))
+    needs_python = F.contains(F.col(folded), F.lit(_NEEDS_PYTHON)) | F.col(folded).rlike(r"[\x{10000}-\x{10FFFF}]")
+    native = F.regexp_extract_all(F.col(folded), F.lit(r"[^ ]{2,}"), 0)
+    python = _tokenize_unicode(F.when(needs_python, s))
+    return staged.withColumn(out, F.when(needs_python, python).otherwise(native)).drop(folded)
 
 
 def ngrams(tokens_col: Column) -> Column:
@@ -143,7 +135,7 @@ def with_terms(df: DataFrame, source: str, out: str) -> DataFrame:
     tokenizer runs once per row and never inside a higher-order function.
     """
     tmp = f"__tok_{out}"
-    return df.withColumn(tmp, tokens(F.col(source))).withColumn(out, ngrams(F.col(tmp))).drop(tmp)
+    return with_tokens(df, source, tmp).withColumn(out, ngrams(F.col(tmp))).drop(tmp)
 
 
 def term_flags(terms_col: Column) -> Column:

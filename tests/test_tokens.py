@@ -7,12 +7,12 @@ import random
 
 from pyspark.sql import functions as F
 
-from hookline.functions.terms import tokenize_py, tokens
+from hookline.functions.terms import tokenize_py, with_tokens
 
 
 def _compare(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, s string")
-    for r in df.select("i", tokens(F.col("s")).alias("t")).collect():
+    for r in with_tokens(df, "s", "t").collect():
         assert r["t"] == tokenize_py(values[r["i"]]), repr(values[r["i"]][:200])
 
 
