@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the corpus jobs that SQL can state exactly.
+"""The corpus jobs that SQL can state exactly, written as DuckDB SQL.
 
 Each statement reads the raw ``mail_corpus`` table and restates the cleaning
 rules with window functions: Python-whitespace strip, placeholder and
@@ -108,7 +108,7 @@ FROM ranked
 WHERE copy_rank = 1
 """
 
-REFERENCE_SQL = {
+CORPUS_SQL = {
     "count_by_source": COUNT_BY_SOURCE_SQL,
     "corpus_cleaning_audit": CLEANING_AUDIT_SQL,
     "duplicate_message_groups": DUPLICATE_GROUPS_SQL,

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from hookline.plans import queries as q
-from reference_impl import clean, signals
+from rules import clean, signals
 
 COLUMNS = ["row_id", "text", "subject", "label", "sender", "sender_name", "sender_email", "sender_domain",
            "receiver", "receiver_email", "receiver_domain", "urls", "dataset_name", "split"]
@@ -58,7 +58,7 @@ def test_audit_law_and_counts(spark, root):
 
 def test_duplicate_groups(spark, root):
     raw = pd.read_parquet(f"{root}/mail_corpus.parquet")
-    from reference_impl import STRIPPED, _s
+    from rules import STRIPPED, _s
 
     df = raw.copy()
     for c in STRIPPED:

@@ -1,4 +1,4 @@
-"""Corpus jobs against their DuckDB reference statements."""
+"""Corpus jobs against the same rules written as DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from hookline.plans import queries as q
-from hookline.plans.reference_sql import REFERENCE_SQL
+from hookline.plans.corpus_sql import CORPUS_SQL
 
 
 def _rows(values):
@@ -19,12 +19,12 @@ def _rows(values):
     return sorted(out, key=repr)
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+@pytest.mark.parametrize("name", sorted(CORPUS_SQL))
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_matches_duckdb(spark, small, name, scale):
     root = small if scale == "sf0.01" else os.path.join(os.path.dirname(small), "odd")
     con = duckdb.connect()
     con.execute(f"CREATE VIEW mail_corpus AS SELECT * FROM read_parquet('{root}/mail_corpus.parquet')")
-    want = con.execute(REFERENCE_SQL[name]).fetchall()
+    want = con.execute(CORPUS_SQL[name]).fetchall()
     got = getattr(q, name)(spark, root).collect()
     assert _rows(map(tuple, got)) == _rows(want)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hookline.plans import queries as q
-from reference_impl import tfidf, vocabulary
+from rules import tfidf, vocabulary
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +36,7 @@ def test_vocabularies_match(spark, small, cleaned):
 
 
 def test_test_terms_never_enter_vocabulary(spark, small, cleaned):
-    from reference_impl import terms
+    from rules import terms
 
     train_terms = set()
     for t in cleaned[cleaned.split == "train"].text:

@@ -101,7 +101,8 @@ def test_mime_cases():
         body, _, _, error, _ = parse_file("a.eml", _mime(kind))
         assert body == "" and error is not None
     assert parse_file("b.txt", b"")[:4] == ("", "", "", None)
-    assert parse_file("b.txt", b"Subject: s\r\n\r\nbad \xff byte")[0] == "bad � byte"
+    # a deliberately corrupted byte, made up for the test
+    assert parse_file("b.txt", b"Subject: s\r\n\r\nbad \xff byte")[0] == "bad \ufffd byte"
 
 
 def test_stream_scoring_equals_batch(spark, small):

@@ -32,6 +32,7 @@ def test_strip_words_urls_match_python(spark, values):
         assert r["u"] == len(URL.findall(v))
 
 
+# addresses made up for the test
 ADDRESS_TABLE = [
     ("Sam Doe <sam@eve-team.example>", "Sam Doe", "sam@eve-team.example", "eve-team.example"),
     ("alert@news.example.com", None, "alert@news.example.com", "news.example.com"),
