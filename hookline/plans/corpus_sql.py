@@ -115,3 +115,49 @@ CORPUS_SQL = {
     "cross_split_label_conflicts": CROSS_SPLIT_CONFLICTS_SQL,
     "url_count_audit": URL_AUDIT_SQL,
 }
+
+FOLD_AVERAGE_WEIGHTS_SQL = """
+WITH w AS (
+  SELECT model, fold, feature, any_value(weight) AS weight
+  FROM model_weights GROUP BY model, fold, feature
+),
+k AS (
+  SELECT model, count(DISTINCT fold) AS k FROM model_folds GROUP BY model
+)
+SELECT w.model, w.feature, sum(w.weight) / k.k AS avg_weight, count(DISTINCT w.fold) AS n_folds
+FROM w JOIN k ON w.model = k.model
+GROUP BY w.model, w.feature, k.k
+"""
+
+CLASS_BALANCE_WEIGHTS_SQL = f"""
+WITH {_STRIPPED},
+train AS (SELECT CAST(label AS INTEGER) AS label FROM ranked WHERE copy_rank = 1 AND split = 'train')
+SELECT label, count(*) AS n_label, (SELECT count(*) FROM train) / (2.0 * count(*)) AS weight
+FROM train GROUP BY label
+"""
+
+CALIBRATION_FOLDS_SQL = f"""
+WITH {_STRIPPED},
+train AS (SELECT row_id, CAST(label AS INTEGER) AS label FROM ranked WHERE copy_rank = 1 AND split = 'train'),
+positioned AS (
+  SELECT row_id, label,
+         row_number() OVER (ORDER BY label, row_id) - 1 AS pos,
+         row_number() OVER (PARTITION BY label ORDER BY row_id) - 1 AS within
+  FROM train
+),
+sizes AS (
+  SELECT label,
+         count(*) FILTER (WHERE pos % 3 = 0) AS s0,
+         count(*) FILTER (WHERE pos % 3 = 1) AS s1
+  FROM positioned GROUP BY label
+)
+SELECT p.row_id, p.label,
+       CASE WHEN p.within < s.s0 THEN 0 WHEN p.within < s.s0 + s.s1 THEN 1 ELSE 2 END AS fold
+FROM positioned p JOIN sizes s ON p.label = s.label
+"""
+
+MODEL_SQL = {
+    "fold_average_weights": FOLD_AVERAGE_WEIGHTS_SQL,
+    "class_balance_weights": CLASS_BALANCE_WEIGHTS_SQL,
+    "assign_calibration_folds": CALIBRATION_FOLDS_SQL,
+}
