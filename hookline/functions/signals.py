@@ -32,7 +32,7 @@ def keyword_score(lowered: Column, keywords: Sequence[str]) -> Column:
     """
     total = F.lit(0)
     for kw in keywords:
-        total = total + F.instr(lowered, F.lit(kw)).__gt__(0).cast("int")
+        total = total + lowered.contains(kw).cast("int")
     return total.cast("double")
 
 
@@ -96,7 +96,3 @@ def with_signals(
     out = base.withColumns(signals)
     return out.drop("__t", "__s", "__d", "__u", "__has_name", "__tl", "__sl", "__chars", "__words")
 
-
-def signal_array(prefix: str = "") -> Column:
-    """The 22 signal columns as one ``array<double>`` in vector order."""
-    return F.array(*[F.col(prefix + name) for name in SIGNAL_NAMES])

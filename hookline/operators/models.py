@@ -132,10 +132,6 @@ def model_scores(model: LinearModel) -> Column:
     )
 
 
-def drop_fold_margins(df: DataFrame) -> DataFrame:
-    return df.drop(*[c for c in df.columns if c.startswith("__margin_")])
-
-
 def score_all_models(df: DataFrame, models: dict[str, LinearModel], keys: list[str]) -> DataFrame:
     """One row per input row and model: ``model``, ``margin``, ``probability``, ``prediction``."""
     staged = with_fold_margins(df.select(*keys, "fx_idx", "fx_val"), models)
