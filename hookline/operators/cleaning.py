@@ -144,8 +144,10 @@ def _copy_groups(raw: DataFrame) -> DataFrame:
     return usable.groupBy(*DEDUP_KEYS).agg(
         F.min_by(F.col("row_id"), order).alias("kept_row_id"),
         F.count(F.lit(1)).alias("copies"),
-        F.countDistinct("label").alias("n_labels"),
-        F.countDistinct("split").alias("n_splits"),
+        # labels and split names per message are a handful of values: a set
+        # keeps partial aggregation and avoids the row expansion of DISTINCT
+        F.size(F.collect_set("label")).cast("long").alias("n_labels"),
+        F.size(F.collect_set("split")).cast("long").alias("n_splits"),
         F.min("row_id").alias("min_row_id"),
         F.max("row_id").alias("max_row_id"),
         F.count_if(F.col("split") == "train").alias("train_rows"),

@@ -109,7 +109,8 @@ def sender_domain_risk(cleaned: DataFrame) -> DataFrame:
         phish.alias("n_phishing"),
         (phish / n).cast("double").alias("pct_phishing"),
         F.countDistinct("sender_email").alias("n_senders"),
-        F.countDistinct("dataset_name").alias("n_sources"),
+        # sources are a handful of names; a set avoids a second DISTINCT expansion
+        F.size(F.collect_set("dataset_name")).cast("long").alias("n_sources"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     )
