@@ -32,10 +32,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def work_dir(spark: SparkSession) -> str:
-    """Root folder for tables this library materialises."""
+    """Root folder for tables this library materialises.
+
+    The folder is keyed by the library version, so artifacts and stream
+    checkpoints written by another release are never reused.
+    """
+    from hookline import __version__
+
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        return configured.rstrip("/") + "/hookline"
+        return f"{configured.rstrip('/')}/hookline/{__version__}"
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
