@@ -246,3 +246,15 @@ def stream_score_files(
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for a bounded (available-now) run to finish, raising its error if any."""
     _run(query)
+
+
+def read_folder_stream(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    """New files below ``folder`` as a stream of ``path, modificationTime, length, content``."""
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    return (
+        spark.readStream.format("binaryFile")
+        .schema(schema)
+        .option("recursiveFileLookup", "true")
+        .option("maxFilesPerTrigger", files_per_batch)
+        .load(folder)
+    )

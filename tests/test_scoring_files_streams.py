@@ -140,3 +140,27 @@ def test_stream_hourly_equals_batch(spark, small):
     assert len(got) == len(want)
     assert (got.n_messages == want.n.reindex(got.index)).all()
     assert (got.n_phishing == want.p.reindex(got.index)).all()
+
+
+def test_folder_stream_scores_each_file_once(spark, small, tmp_path):
+    from hookline.plans.queries import scored_files
+    from hookline.streaming.inbox import read_folder_stream, run_to_end, stream_score_files
+
+    # message files made up for the test
+    folder = tmp_path / "mailbox"
+    (folder / "new").mkdir(parents=True)
+    (folder / "new" / "a.eml").write_bytes(_mime("alternative"))
+    (folder / "new" / "b.txt").write_text("Subject: Verify your account\nFrom: desk@example.org\n\nClick here now")
+    sink, checkpoint = str(tmp_path / "sink"), str(tmp_path / "checkpoint")
+
+    def run():
+        stream = read_folder_stream(spark, str(folder))
+        run_to_end(stream_score_files(stream, lambda files: scored_files(spark, files, small), sink, checkpoint))
+        return spark.read.parquet(sink)
+
+    first = run()
+    assert first.count() == 2
+    (folder / "new" / "c.txt").write_text("Hello, lunch tomorrow?")
+    second = run()
+    assert second.count() == 3
+    assert second.select("path").distinct().count() == 3

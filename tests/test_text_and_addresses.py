@@ -67,3 +67,19 @@ def test_addresses_of_real_senders_match_stdlib(spark, small):
     assert len(rows) > 100
     for r in rows:
         assert (r["a"]["name"], r["a"]["email"], r["a"]["domain"]) == parse_address_py(r["sender"]), r["sender"]
+
+
+# address-like strings made up for the test
+ADDRESS_PIECES = st.sampled_from(list('ab Z9._-+@<>",()\\:;[]') + ["\t", "\xa0", "é", "bob", "x.com", "Doe, Sam"])
+ADDRESS_LIKE = st.lists(ADDRESS_PIECES, max_size=10).map("".join)
+
+
+@settings(max_examples=1, deadline=None)
+@given(st.lists(ADDRESS_LIKE, min_size=3000, max_size=3000))
+def test_address_fast_paths_match_stdlib(spark, values):
+    extra = ["a@b.c", "<A@B.C>", "Sam <s@x.com>", '"S, D" <s@x.com>', "Sam  Doe<s@x.com>", '"" <a@b.com>', "A B <>"]
+    values = values + extra
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, raw string")
+    for r in df.select("i", parse_address(F.col("raw")).alias("a")).collect():
+        a = r["a"]
+        assert (a["name"], a["email"], a["domain"]) == parse_address_py(values[r["i"]]), repr(values[r["i"]])
