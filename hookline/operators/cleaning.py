@@ -98,10 +98,13 @@ def clean_corpus(raw: DataFrame) -> DataFrame:
     )
 
 
-def cleaning_audit(raw: DataFrame) -> DataFrame:
+def cleaning_audit(raw: DataFrame, cleaned: DataFrame | None = None) -> DataFrame:
     """Rows read, dropped per reason and kept, per split.
 
     ``rows_in = dropped_placeholder + dropped_null_label + dropped_duplicate + rows_kept``.
+    With the stored ``cleaned`` table at hand, kept rows are counted from it
+    (a metadata-light scan of one column) instead of repeating the
+    deduplication shuffle.
     """
     check_columns(raw)
     stripped = strip_columns(raw.select("row_id", *REQUIRED_COLUMNS))
@@ -112,11 +115,10 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
         F.count_if(placeholder).alias("dropped_placeholder"),
         F.count_if(null_label).alias("dropped_null_label"),
     )
-    kept = (
-        deduplicate(usable_rows(stripped).select("row_id", "split", *DEDUP_KEYS))
-        .groupBy("split")
-        .agg(F.count(F.lit(1)).alias("rows_kept"))
+    kept_rows = cleaned if cleaned is not None else deduplicate(
+        usable_rows(stripped).select("row_id", "split", *DEDUP_KEYS)
     )
+    kept = kept_rows.groupBy("split").agg(F.count(F.lit(1)).alias("rows_kept"))
     out = counts.join(kept, on=counts["split"].eqNullSafe(kept["split"]), how="left").select(
         counts["split"],
         "rows_in",

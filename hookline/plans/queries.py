@@ -52,7 +52,8 @@ def prepare_corpus(spark: SparkSession, root: str) -> DataFrame:
 
 def corpus_cleaning_audit(spark: SparkSession, root: str) -> DataFrame:
     """Rows read, dropped per reason and kept, per split."""
-    return cleaning.cleaning_audit(_ds(spark, root).raw_corpus())
+    ds = _ds(spark, root)
+    return cleaning.cleaning_audit(ds.raw_corpus(), ds.cleaned())
 
 
 def parse_sender_addresses(spark: SparkSession, root: str) -> DataFrame:

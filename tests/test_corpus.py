@@ -90,3 +90,12 @@ def test_statistics_on_empty_input(spark):
 
     row = corpus_statistics(spark.createDataFrame([], CLEAN_SCHEMA)).first()
     assert (row.n_total, row.n_phishing, row.pct_phishing, row.avg_text_length, row.n_with_sender) == (0, 0, 0.0, 0.0, 0)
+
+
+def test_audit_from_stored_table_equals_recomputed(spark, root):
+    from hookline.operators.cleaning import cleaning_audit
+
+    raw = spark.read.parquet(f"{root}/mail_corpus.parquet")
+    stored = sorted(map(tuple, cleaning_audit(raw, q.prepare_corpus(spark, root)).collect()))
+    recomputed = sorted(map(tuple, cleaning_audit(raw).collect()))
+    assert stored == recomputed
