@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import threading
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -194,9 +195,12 @@ def train_evaluate_models(spark: SparkSession, root: str, n_top: int = 15, n_err
     space = ds.feature_space()
     rows = cut_lineage(_train_rows(ds))
     n_train = rows.count()
-    logreg = LinearModel("logreg", [fit_logistic_regression(rows, space)])
     folds = splits.calibration_folds(ds.split("train"))
-    svm = calibrated_svm(rows, folds, space)
+    # the two models are independent fits: run them as concurrent jobs
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        logreg_fit = pool.submit(fit_logistic_regression, rows, space)
+        svm = calibrated_svm(rows, folds, space)
+        logreg = LinearModel("logreg", [logreg_fit.result()])
     models = {"logreg": logreg, "svm": svm}
 
     test = ds.split("test")
