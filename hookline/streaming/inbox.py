@@ -35,13 +35,17 @@ REDELIVERY_WINDOW = "3 hours"
 SEND_TIME_LATENESS = "3 days"
 
 
-def read_stream(spark: SparkSession, folder: str, schema, pattern: str | None = None) -> DataFrame:
-    """Parquet files of a folder read as a stream, one file per micro-batch.
+def read_stream(
+    spark: SparkSession, folder: str, schema, pattern: str | None = None, files_per_batch: int = 64
+) -> DataFrame:
+    """Parquet files of a folder read as a stream, oldest files first.
 
     ``pattern`` keeps only file names matching a glob, so one table of a
-    folder holding several can be streamed.
+    folder holding several can be streamed. Results do not depend on how
+    many files a micro-batch takes: state keeps the earliest and latest
+    arrival whatever the order inside a batch.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     return reader.parquet(folder)
