@@ -60,6 +60,11 @@ def _fold(ch: str) -> str:
     return "".join(c for c in folded if not unicodedata.combining(c))
 
 
+# The Latin ligatures (U+FB00-U+FB06) fold to two or three ASCII letters;
+# they are common in mail text, so they are replaced natively before the
+# one-character table applies.
+_LIGATURES = tuple(chr(cp) for cp in range(0xFB00, 0xFB07))
+
 # A private-use character: it marks text that the native path cannot fold.
 _NEEDS_PYTHON = "\ue000"
 _SEPARATOR = " "
@@ -82,6 +87,8 @@ def native_tables() -> tuple[str, str]:
         if 0xD800 <= cp <= 0xDFFF:
             continue
         ch = chr(cp)
+        if ch in _LIGATURES:
+            continue
         if ch == _CONTEXT_LOWER:
             target = _NEEDS_PYTHON
         else:
@@ -110,8 +117,11 @@ def with_tokens(df: DataFrame, source: str, out: str) -> DataFrame:
     """Append ``out``: the ``array<string>`` tokens of ``source`` (null reads as '')."""
     matching, replace = native_tables()
     s = F.coalesce(F.col(source), F.lit(""))
+    unligated = s
+    for ligature in _LIGATURES:
+        unligated = F.replace(unligated, F.lit(ligature), F.lit(_fold(ligature)))
     folded = f"__folded_{out}"
-    staged = df.withColumn(folded, F.translate(s, matching, replace))
+    staged = df.withColumn(folded, F.translate(unligated, matching, replace))
     needs_python = F.contains(F.col(folded), F.lit(_NEEDS_PYTHON)) | F.col(folded).rlike(r"[\x{10000}-\x{10FFFF}]")
     native = F.regexp_extract_all(F.col(folded), F.lit(r"[^ ]{2,}"), 0)
     python = _tokenize_unicode(F.when(needs_python, s))
