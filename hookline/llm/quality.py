@@ -115,7 +115,10 @@ def score_quality(docs: DataFrame, carry: tuple[str, ...] = ("doc_id",), least_w
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows that the quality rules reject."""
-    return score_quality(docs, tuple(docs.columns)).where("kept").select("doc.*")
+    scored = score_quality(docs, tuple(docs.columns))
+    # A row number keeps the optimizer from moving the filter below the steps above,
+    # where it would compute them anew for each element of a text.
+    return scored.withColumn("row", F.monotonically_increasing_id()).where("kept and row >= 0").select("doc.*")
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
