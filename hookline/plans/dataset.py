@@ -75,6 +75,7 @@ class MailDataset:
         self.spark = spark
         self.root = root.rstrip("/")
         self._cleaned_path: str | None = None
+        self._store: str | None = None
         self._space: FeatureSpace | None = None
         self._models: dict[str, LinearModel] | None = None
 
@@ -112,8 +113,10 @@ class MailDataset:
 
     def cleaned(self, force: bool = False) -> DataFrame:
         with _LOCK:
-            if force or self._cleaned_path is None:
-                prepared = prepare_corpus(self.spark, self.path(tables.CORPUS), self.corpus_store(), force=force)
+            store = self.corpus_store()  # changes with the corpus files
+            if force or store != self._store:
+                prepared = prepare_corpus(self.spark, self.path(tables.CORPUS), store, force=force)
+                self._store = store
                 if force or prepared.path != self._cleaned_path:
                     self._space = None
                     self._models = None

@@ -399,7 +399,7 @@ def stream_score_inbox(spark: SparkSession, root: str, model: str = "svm") -> Da
     ds = _ds(spark, root)
     source = ds.path("inbox_messages")
     sink, checkpoint = _stream_dirs(spark, f"score-{model}", source)
-    stream = inbox_streams.read_stream(spark, ds.root, ds.inbox().schema, "inbox_messages.parquet")
+    stream = inbox_streams.read_stream(spark, source, ds.inbox().schema)
     query = inbox_streams.stream_score(stream, ds.feature_space(), ds.given_models()[model], sink, checkpoint)
     inbox_streams.run_to_end(query)
     return spark.read.parquet(sink)
@@ -411,7 +411,7 @@ def stream_dedup_inbox(spark: SparkSession, root: str) -> DataFrame:
     source = ds.path("inbox_messages")
     sink_path, checkpoint = _stream_dirs(spark, "dedup", source)
     sink = inbox_streams.BatchSink(sink_path)
-    stream = inbox_streams.read_stream(spark, ds.root, ds.inbox().schema, "inbox_messages.parquet")
+    stream = inbox_streams.read_stream(spark, source, ds.inbox().schema)
     inbox_streams.run_to_end(inbox_streams.stream_dedup(stream, sink, checkpoint))
     return inbox_streams.read_dedup(spark, sink)
 
@@ -422,7 +422,7 @@ def stream_hourly_verdicts(spark: SparkSession, root: str, model: str = "svm") -
     source = ds.path("inbox_messages")
     sink_path, checkpoint = _stream_dirs(spark, f"hourly-{model}", source)
     sink = inbox_streams.BatchSink(sink_path)
-    stream = inbox_streams.read_stream(spark, ds.root, ds.inbox().schema, "inbox_messages.parquet")
+    stream = inbox_streams.read_stream(spark, source, ds.inbox().schema)
     query = inbox_streams.stream_hourly(stream, ds.feature_space(), ds.given_models()[model], sink, checkpoint)
     inbox_streams.run_to_end(query)
     return inbox_streams.read_hourly(spark, sink)
@@ -433,7 +433,7 @@ def stream_score_message_files(spark: SparkSession, root: str, model: str = "svm
     ds = _ds(spark, root)
     source = ds.path("mail_files")
     sink, checkpoint = _stream_dirs(spark, f"files-{model}", source)
-    listing = inbox_streams.read_stream(spark, ds.root, ds.files().schema, "mail_files.parquet")
+    listing = inbox_streams.read_stream(spark, source, ds.files().schema)
     query = inbox_streams.stream_score_files(
         listing, lambda files: scored_files(spark, files, root, model), sink, checkpoint
     )

@@ -107,11 +107,16 @@ class HadoopFS:
             stream.close()
 
     def fingerprint(self, path: str) -> str:
-        """Name, size and modification time of a file or of a folder's files."""
+        """Name, size and modification time of a file or of all files below a folder."""
         status = self._fs.getFileStatus(self._p(path))
         if not status.isDirectory():
             return f"{path}:{status.getLen()}:{status.getModificationTime()}"
         parts = [path]
-        for s in self._fs.listStatus(self._p(path)):
-            parts.append(f"{s.getPath().getName()}:{s.getLen()}:{s.getModificationTime()}")
+        files = self._fs.listFiles(self._p(path), True)
+        while files.hasNext():
+            s = files.next()
+            parts.append(f"{s.getPath()}:{s.getLen()}:{s.getModificationTime()}")
         return "|".join(sorted(parts))
+
+    def is_dir(self, path: str) -> bool:
+        return bool(self._fs.getFileStatus(self._p(path)).isDirectory())

@@ -8,13 +8,11 @@ a checkpoint folder, so a stopped job resumes where it left off.
   sink (exactly-once through the sink's commit log). The feature space and
   model are resolved once when the query starts and enter the plan as
   constants; batches only run projections.
-* :func:`stream_dedup` and :func:`stream_hourly` keep state per message (or
-  per hour and message), bounded by a watermark: arrival time for
-  redeliveries, send time (with the allowed lateness) for hourly counts. They
-  run in update mode so every change reaches the sink at once, even on a
-  bounded run; a ``foreachBatch`` writer stores each micro-batch under its
-  batch id and skips a batch already committed, so a replay after a failure
-  writes nothing twice. Readers keep the latest row per key.
+* :func:`stream_dedup` and :func:`stream_hourly` aggregate each micro-batch
+  with built-in functions and store the partial result under its batch id; a
+  batch already stored is skipped, so a replay after a failure writes nothing
+  twice. Readers merge the partial results, which gives the same answer
+  whatever the order of arrival.
 """
 
 from __future__ import annotations
@@ -30,25 +28,19 @@ from hookline.operators.scoring import SCORE_COLUMNS, normalise_messages, score_
 from hookline.session import HadoopFS
 
 INBOX_KEYS = ["message_id", "received_at"]
-REDELIVERY_WINDOW = "3 hours"
-# Allowed lateness of send time: two days late, plus redelivery and clock skew.
-SEND_TIME_LATENESS = "3 days"
 
 
-def read_stream(
-    spark: SparkSession, folder: str, schema, pattern: str | None = None, files_per_batch: int = 64
-) -> DataFrame:
-    """Parquet files of a folder read as a stream, oldest files first.
+def read_stream(spark: SparkSession, table: str, schema, files_per_batch: int = 64) -> DataFrame:
+    """The files of one Parquet table as a stream, whether it is a folder or a single file.
 
-    ``pattern`` keeps only file names matching a glob, so one table of a
-    folder holding several can be streamed. Results do not depend on how
-    many files a micro-batch takes: state keeps the earliest and latest
-    arrival whatever the order inside a batch.
+    Results do not depend on how many files a micro-batch takes, nor on their
+    order.
     """
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    return reader.parquet(folder)
+    if HadoopFS(spark, table).is_dir(table):
+        return reader.option("recursiveFileLookup", "true").parquet(table)
+    folder, _, name = table.rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
 def _run(query: StreamingQuery, timeout: int | None = None) -> None:
@@ -97,97 +89,42 @@ class BatchSink:
         ]
         if not done:
             return spark.createDataFrame([], schema)
-        frames = spark.read.schema(schema).parquet(*done).withColumn(
-            "__batch", F.regexp_extract(F.input_file_name(), r"batch=(\d+)", 1).cast("long")
-        )
-        return frames
+        return spark.read.schema(schema).parquet(*done)
 
 
-def _latest(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """The latest row per key: highest batch, then the given columns."""
-    others = [c for c in rows.columns if c not in keys and c != "__batch"]
-    pick = F.max_by(F.struct(*others), F.struct(F.col("__batch"), *[F.col(c) for c in order]))
-    return rows.groupBy(*keys).agg(pick.alias("x")).select(*keys, "x.*")
+DEDUP_SCHEMA = "message_id long, first struct<received_at:timestamp,sent_at:timestamp,text:string,subject:string,sender:string>, last_received_at timestamp, deliveries long"
 
 
-DEDUP_SCHEMA = (
-    "message_id long, first_received_at timestamp, last_received_at timestamp, deliveries long, "
-    "sent_at timestamp, text string, subject string, sender string"
-)
+def _to_batches(rows: DataFrame, sink, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(sink)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
 
 
-def _dedup_state(key, batches, state):
-    """Running first/last arrival and delivery count of one message.
+def stream_dedup(stream: DataFrame, sink: BatchSink, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Collapse redeliveries within each micro-batch; :func:`read_dedup` merges the batches.
 
-    The state expires once the watermark (arrival time) passes three hours
-    after the first delivery, when no further copy can arrive.
+    Partial results merge in any order, so nothing depends on when a file is
+    picked up and no row can be too late.
     """
-    import pandas as pd
-
-    if state.hasTimedOut:
-        state.remove()
-        return
-    if state.exists:
-        first, last, count, sent_at, text, subject, sender = state.get
-    else:
-        first = last = sent_at = None
-        count = 0
-        text = subject = sender = None
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            if first is None or row.received_at < first:
-                first = row.received_at
-                sent_at, text, subject, sender = row.sent_at, row.text, row.subject, row.sender
-            if last is None or row.received_at > last:
-                last = row.received_at
-            count += 1
-    def plain(value):
-        return None if value is None or value is pd.NaT or (not isinstance(value, str) and pd.isna(value)) else value
-
-    state.update(tuple(plain(v) for v in (first, last, count, sent_at, text, subject, sender)))
-    state.setTimeoutTimestamp(int(pd.Timestamp(first).timestamp() * 1000) + 3 * 3600 * 1000)
-    yield pd.DataFrame(
-        {
-            "message_id": [key[0]],
-            "first_received_at": [first],
-            "last_received_at": [last],
-            "deliveries": [count],
-            "sent_at": [sent_at],
-            "text": [text],
-            "subject": [subject],
-            "sender": [sender],
-        }
-    )
-
+    keep = ["received_at", "sent_at", "text", "subject", "sender"]
 
-def stream_dedup(stream: DataFrame, sink: BatchSink, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Collapse redeliveries: one running row per message, state bounded by arrival time."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
+    def collapse(batch: DataFrame, batch_id: int) -> None:
+        first = F.min_by(F.struct(*keep), "received_at")
+        sink(batch.groupBy("message_id").agg(first.alias("first"), F.max("received_at").alias("last_received_at"), F.count("*").alias("deliveries")), batch_id)
 
-    state_schema = (
-        "first timestamp, last timestamp, deliveries long, sent_at timestamp, text string, subject string, sender string"
-    )
-    grouped = (
-        stream.select("message_id", "received_at", "sent_at", "text", "subject", "sender")
-        .withWatermark("received_at", REDELIVERY_WINDOW)
-        .groupBy("message_id")
-        .applyInPandasWithState(_dedup_state, DEDUP_SCHEMA, state_schema, "update", GroupStateTimeout.EventTimeTimeout)
-    )
-    writer = grouped.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _to_batches(stream.select("message_id", *keep), collapse, checkpoint, available_now)
 
 
 def read_dedup(spark: SparkSession, sink: BatchSink) -> DataFrame:
-    rows = sink.read(spark, DEDUP_SCHEMA)
-    if "__batch" not in rows.columns:
-        return rows
-    return _latest(rows, ["message_id"], ["deliveries", "last_received_at"]).select(
-        "message_id", "first_received_at", "last_received_at", "deliveries", "sent_at", "text", "subject", "sender"
+    """One row per message over all stored batches."""
+    merged = sink.read(spark, DEDUP_SCHEMA).groupBy("message_id").agg(
+        F.min_by("first", "first.received_at").alias("first"), F.max("last_received_at").alias("last_received_at"), F.sum("deliveries").alias("deliveries")
     )
+    return merged.select("message_id", F.col("first.received_at").alias("first_received_at"), "last_received_at", "deliveries", "first.sent_at", "first.text", "first.subject", "first.sender")
 
 
-HOURLY_STATE_SCHEMA = "window_start timestamp, window_end timestamp, message_id long, probability double, phishing boolean"
+HOURLY_SCHEMA = "window_start timestamp, window_end timestamp, message_id long, probability double, phishing boolean"
 
 
 def stream_hourly(
@@ -198,34 +135,27 @@ def stream_hourly(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Per send-time hour and message: the message's probability and verdict."""
-    dated = stream.filter(F.col("sent_at").isNotNull())
-    normal = normalise_messages(dated, INBOX_KEYS + ["sent_at"])
-    scored = score_normalised(normal, space, model, INBOX_KEYS + ["sent_at"]).select(
-        "message_id", "sent_at", "probability", "verdict"
-    )
-    per_message = (
-        scored.withWatermark("sent_at", SEND_TIME_LATENESS)
-        .groupBy(F.window("sent_at", "1 hour").alias("w"), "message_id")
-        .agg(F.max("probability").alias("probability"), F.bool_or(F.col("verdict") == PHISHING).alias("phishing"))
-        .select(
-            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "message_id", "probability", "phishing"
-        )
-    )
-    writer = per_message.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    """Probability and verdict per send-time hour and message, for each micro-batch.
+
+    Send times come from senders and may lie far ahead, so they only name the
+    hour; no watermark follows them and no mail is dropped as late.
+    """
+    keys = INBOX_KEYS + ["sent_at"]
+    scored = score_normalised(normalise_messages(stream.filter(F.col("sent_at").isNotNull()), keys), space, model, keys)
+
+    def collapse(batch: DataFrame, batch_id: int) -> None:
+        hour = F.window("sent_at", "1 hour").alias("w")
+        per_message = batch.groupBy(hour, "message_id").agg(F.max("probability").alias("probability"), F.bool_or(F.col("verdict") == PHISHING).alias("phishing"))
+        sink(per_message.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "message_id", "probability", "phishing"), batch_id)
+
+    return _to_batches(scored.select("message_id", "sent_at", "probability", "verdict"), collapse, checkpoint, available_now)
 
 
 def read_hourly(spark: SparkSession, sink: BatchSink) -> DataFrame:
-    rows = sink.read(spark, HOURLY_STATE_SCHEMA)
-    if "__batch" in rows.columns:
-        rows = _latest(rows, ["window_start", "message_id"], ["probability"])
-    return rows.groupBy("window_start", "window_end").agg(
-        F.count(F.lit(1)).alias("n_messages"),
-        F.count_if(F.col("phishing")).alias("n_phishing"),
-        F.avg("probability").alias("avg_probability"),
-    )
+    """Counts per hour over all stored batches, each message once an hour."""
+    hours = ["window_start", "window_end"]
+    rows = sink.read(spark, HOURLY_SCHEMA).groupBy(*hours, "message_id").agg(F.max("probability").alias("probability"), F.bool_or("phishing").alias("phishing"))
+    return rows.groupBy(*hours).agg(F.count(F.lit(1)).alias("n_messages"), F.count_if(F.col("phishing")).alias("n_phishing"), F.avg("probability").alias("avg_probability"))
 
 
 def stream_score_files(

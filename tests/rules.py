@@ -5,11 +5,10 @@ from __future__ import annotations
 import math
 import re
 import unicodedata
+from email.utils import parseaddr
 
 import pandas as pd
 
-from hookline.functions.addresses import parse_address_py
-
 STRIPPED = ["text", "subject", "sender", "receiver", "dataset_name"]
 URGENCY = ["urgent", "immediately", "asap", "hurry", "expires", "deadline", "limited time", "act now", "last chance", "today only", "expiring", "respond now"]
 FINANCIAL = ["bank", "account", "credit", "debit", "paypal", "wire transfer", "payment", "invoice", "billing", "refund", "transaction", "social security", "routing number"]
@@ -25,6 +24,15 @@ def _s(v):
     return str(v).strip()
 
 
+def addresses(values: pd.Series) -> pd.DataFrame:
+    """Name, address and domain of stripped header values, as the standard parser reads them."""
+    known = values[values.notna() & ~values.str.lower().isin(["", "null", "none", "nan"])]
+    read = pd.DataFrame([parseaddr(v) for v in known], index=known.index, columns=["name", "email"], dtype=object)
+    read = pd.DataFrame({"name": read["name"].str.strip(), "email": read["email"].str.lower()})
+    read["domain"] = read["email"].str.extract(r"@([a-z0-9.\-]+\.[a-z]{2,})", expand=False)
+    return read.astype(object).where(read.notna() & (read != ""), None).reindex(values.index).astype(object).where(lambda x: x.notna(), None)
+
+
 def clean(raw: pd.DataFrame) -> pd.DataFrame:
     df = raw.copy()
     for c in STRIPPED:
@@ -35,13 +43,8 @@ def clean(raw: pd.DataFrame) -> pd.DataFrame:
     df["rank"] = df["split"].map(lambda s: 0 if s == "train" else 1 if s == "test" else 2)
     df = df.sort_values(["rank", "row_id"])
     df = df.drop_duplicates(subset=["text", "subject", "sender"], keep="first")
-    parsed = df["sender"].map(parse_address_py)
-    df["sender_name"] = parsed.map(lambda t: t[0])
-    df["sender_email"] = parsed.map(lambda t: t[1])
-    df["sender_domain"] = parsed.map(lambda t: t[2])
-    rparsed = df["receiver"].map(parse_address_py)
-    df["receiver_email"] = rparsed.map(lambda t: t[1])
-    df["receiver_domain"] = rparsed.map(lambda t: t[2])
+    for who in ("sender", "receiver"):
+        df = df.join(addresses(df[who]).add_prefix(f"{who}_"))
     return df.drop(columns=["rank"])
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
 from email.message import EmailMessage
 
 import pandas as pd
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hookline.operators.scoring import explanation, warnings
 from hookline.plans import queries as q
-from hookline.sources.message_files import parse_file, parse_text_message
+from hookline.sources.message_files import parse_message_files, text_message
 
 SIG = "array<struct<name:string,contribution:double,direction:string>>"
 
@@ -57,8 +58,9 @@ def test_warning_thresholds(spark):
         ("\n" * 20 + "Subject: late\nBody", ("\n" * 20 + "Subject: late\nBody").strip(), "", ""),
     ],
 )
-def test_text_files(content, body, subject, sender):
-    assert parse_text_message(content) == (body, subject, sender)
+def test_text_files(spark, content, body, subject, sender):
+    row = spark.createDataFrame([(content,)], "c string").select(text_message(F.col("c")).alias("m")).first()["m"]
+    assert tuple(row) == (body, subject, sender)
 
 
 def _mime(kind: str) -> bytes:
@@ -89,20 +91,48 @@ def _mime(kind: str) -> bytes:
     return bytes(msg)
 
 
-def test_mime_cases():
-    assert parse_file("a.eml", _mime("alternative"))[0] == "plain body"
-    assert parse_file("a.EML", _mime("html_only"))[0] == ""
-    assert parse_file("a.eml", _mime("single_html"))[0] == "<p>single</p>"
+def _parse(spark, files: list[tuple[str, bytes]]) -> list:
+    rows = spark.createDataFrame([(f"{i}/{p}", bytearray(c)) for i, (p, c) in enumerate(files)], "path string, content binary")
+    return sorted(parse_message_files(rows).collect(), key=lambda r: int(r["path"].split("/")[0]))
+
+
+def test_message_files(spark):
+    kinds = ["alternative", "html_only", "single_html", "attachment", "encoded", "binary", "bad_charset"]
+    # the last ones hold a deliberately corrupted byte and a malformed header, made up for the test
+    texts = [("b.txt", b""), ("b.txt", b"Subject: s\r\n\r\nbad \xff byte"), ("x.eml", b"Subject: s\nContent-Disposition:  ;utf-8*\n\nbody")]
+    rows = _parse(spark, [("a.EML", _mime(k)) for k in kinds] + texts)
     # each part's payload ends with its own newline; parts are joined by one more
-    assert parse_file("a.eml", _mime("attachment"))[0] == "first\n\nsecond inline"
-    body, subject, sender, error, _ = parse_file("a.eml", _mime("encoded"))
-    assert (body, subject, sender, error) == ("café body", "Café notice", "Desk <desk@example.org>", None)
-    for kind in ("binary", "bad_charset"):
-        body, _, _, error, _ = parse_file("a.eml", _mime(kind))
-        assert body == "" and error is not None
-    assert parse_file("b.txt", b"")[:4] == ("", "", "", None)
-    # a deliberately corrupted byte, made up for the test
-    assert parse_file("b.txt", b"Subject: s\r\n\r\nbad \xff byte")[0] == "bad \ufffd byte"
+    assert [r["text"] for r in rows[:5]] == ["plain body", "", "<p>single</p>", "first\n\nsecond inline", "café body"]
+    assert (rows[4]["subject"], rows[4]["sender"], rows[4]["parse_error"]) == ("Café notice", "Desk <desk@example.org>", None)
+    assert all(r["text"] == "" and r["parse_error"] for r in rows[5:7])
+    assert (rows[7]["text"], rows[7]["parse_error"], rows[8]["text"]) == ("", None, "bad \ufffd byte")
+    assert rows[9]["parse_error"]
+    assert [p["used"] for p in rows[0]["parts"]] == [False, True, False]
+
+
+def test_streams_lose_nothing_over_many_files(spark, tmp_path):
+    """Files out of arrival order, one far future send time, another time zone and a restart between batches."""
+    from hookline.streaming import inbox
+
+    at = datetime(2026, 3, 1)
+    # messages made up for the test
+    rows = [(i % 20, at + timedelta(hours=7 * (23 - i)), at + timedelta(days=60 * (i == 3)), f"text {i}", "s", "a@x.com") for i in range(24)]
+    schema = "message_id long, received_at timestamp, sent_at timestamp, text string, subject string, sender string"
+    table = str(tmp_path / "inbox")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        sink = inbox.BatchSink(str(tmp_path / "sink"))
+        for part in (rows[:10], rows[10:]):
+            spark.createDataFrame(part, schema).repartition(5).write.mode("append").parquet(table)
+            stream = inbox.read_stream(spark, table, spark.read.parquet(table).schema, files_per_batch=1)
+            inbox.run_to_end(inbox.stream_dedup(stream, sink, str(tmp_path / "checkpoint")))
+        got = {r["message_id"]: r for r in inbox.read_dedup(spark, sink).collect()}
+        want = spark.read.parquet(table).groupBy("message_id").agg(F.min("received_at").alias("a"), F.max("received_at").alias("b"), F.count("*").alias("n")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert len(got) == 20 and sum(r["deliveries"] for r in got.values()) == 24
+    assert all((got[w["message_id"]]["first_received_at"], got[w["message_id"]]["last_received_at"], got[w["message_id"]]["deliveries"]) == (w["a"], w["b"], w["n"]) for w in want)
 
 
 def test_stream_scoring_equals_batch(spark, small):
