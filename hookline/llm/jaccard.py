@@ -10,7 +10,6 @@ survive are verified on the sets themselves.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
