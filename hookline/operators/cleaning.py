@@ -141,9 +141,11 @@ def cleaning_audit(raw: DataFrame, cleaned: DataFrame | None = None) -> DataFram
 def _copy_groups(raw: DataFrame) -> DataFrame:
     check_columns(raw)
     stripped = strip_columns(raw.select("row_id", *REQUIRED_COLUMNS))
-    usable = usable_rows(stripped).select("row_id", "label", "split", *DEDUP_KEYS)
+    # Groups are told apart by digest, so no message text crosses the shuffle; null differs from ''.
+    digests = [F.coalesce(F.sha2(F.col(c), 256), F.lit("null")) for c in DEDUP_KEYS]
+    usable = usable_rows(stripped).select("row_id", "label", "split", F.sha2(F.concat_ws(" ", *digests), 256).alias("message"))
     order = F.struct(split_rank(F.col("split")).alias("rank"), F.col("row_id"))
-    return usable.groupBy(*DEDUP_KEYS).agg(
+    return usable.groupBy("message").agg(
         F.min_by(F.col("row_id"), order).alias("kept_row_id"),
         F.count(F.lit(1)).alias("copies"),
         # labels and split names per message are a handful of values: a set

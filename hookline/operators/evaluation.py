@@ -34,6 +34,12 @@ def confusion_matrix(preds: DataFrame) -> DataFrame:
     )
 
 
+def with_every_model(report: DataFrame, models: DataFrame) -> DataFrame:
+    """``report`` with a row for each of ``models``; counts of a model without scored rows are 0."""
+    counts = [f.name for f in report.schema if f.dataType.typeName() == "long"]
+    return models.join(report, "model", "left").fillna(0, counts)
+
+
 def _ratio(num: Column, den: Column) -> Column:
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
 
@@ -94,16 +100,16 @@ def roc_auc(preds: DataFrame, buckets: int = AUC_BUCKETS) -> DataFrame:
     per_bucket = ranked.groupBy("model", "bucket").agg(
         F.sum("pos").alias("pos"),
         F.sum("neg").alias("neg"),
-        F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg") * 0.5)).alias("inside"),
+        F.sum(F.col("pos").cast("double") * (F.col("neg_before") + F.col("neg") * 0.5)).alias("inside"),
     )
     lower = Window.partitionBy("model").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.withColumn("neg_lower", F.coalesce(F.sum("neg").over(lower), F.lit(0)))
     totals = per_bucket.groupBy("model").agg(
         F.sum("pos").cast("long").alias("n_pos"),
         F.sum("neg").cast("long").alias("n_neg"),
-        F.sum(F.col("inside") + F.col("pos") * F.col("neg_lower")).alias("wins"),
+        F.sum(F.col("inside") + F.col("pos").cast("double") * F.col("neg_lower")).alias("wins"),
     )
-    auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("wins") / (F.col("n_pos") * F.col("n_neg")))
+    auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("wins") / F.col("n_pos") / F.col("n_neg"))
     return totals.select("model", auc.cast("double").alias("auc"), "n_pos", "n_neg")
 
 
@@ -125,9 +131,9 @@ def approx_roc_auc(preds: DataFrame, bins: int = 1 << 20) -> DataFrame:
     totals = hist.groupBy("model").agg(
         F.sum("pos").cast("long").alias("n_pos"),
         F.sum("neg").cast("long").alias("n_neg"),
-        F.sum(F.col("pos") * (F.col("neg_lower") + F.col("neg") * 0.5)).alias("wins"),
+        F.sum(F.col("pos").cast("double") * (F.col("neg_lower") + F.col("neg") * 0.5)).alias("wins"),
     )
-    est = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("wins") / (F.col("n_pos") * F.col("n_neg")))
+    est = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("wins") / F.col("n_pos") / F.col("n_neg"))
     return totals.select("model", "n_pos", "n_neg", est.cast("double").alias("est_auc"))
 
 
@@ -171,7 +177,8 @@ def worst_errors(preds: DataFrame, rows: DataFrame, n: int, false_positives: boo
     detail = rows.select("row_id", "subject", "sender_email", "text")
     if "dataset_name" not in top.columns:
         detail = rows.select("row_id", "dataset_name", "subject", "sender_email", "text")
-    joined = top.join(detail, "row_id")
+    # ``n`` rows per model: sending them to the message table moves no message text.
+    joined = detail.join(F.broadcast(top), "row_id")
     return joined.select(
         "model",
         F.col("rank").cast("int").alias("rank"),

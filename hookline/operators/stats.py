@@ -45,12 +45,14 @@ def split_source_statistics(cleaned: DataFrame) -> DataFrame:
     """Size, phishing rate, body length and senders per split, source, pair and overall."""
     n = F.count(F.lit(1))
     phish = F.count_if(F.col("label") == 1)
-    cube = cleaned.cube("split", "dataset_name").agg(
+    # The cube repeats each row per level, so it gets the length and not the body.
+    slim = cleaned.select("split", "dataset_name", "label", "sender_email", F.length("text").alias("text_length"))
+    cube = slim.cube("split", "dataset_name").agg(
         F.grouping_id("split", "dataset_name").alias("gid"),
         n.alias("n"),
         phish.alias("n_phishing"),
         (phish / n).cast("double").alias("pct_phishing"),
-        F.avg(F.length("text").cast("double")).alias("avg_text_length"),
+        F.avg("text_length").alias("avg_text_length"),
         F.count("sender_email").alias("n_with_sender"),
     )
     level = (

@@ -20,9 +20,10 @@ from hookline.operators.features import (
     FeatureSpace,
     Vocabulary,
     catalog_frame,
+    featurize,
     fit_feature_space,
 )
-from hookline.operators.models import LinearModel, align_models
+from hookline.operators.models import LinearModel, align_models, score_all_models
 from hookline.plans.corpus import prepare_corpus, read_cleaned
 from hookline.session import HadoopFS, work_dir
 from hookline.sources import tables
@@ -78,6 +79,7 @@ class MailDataset:
         self._store: str | None = None
         self._space: FeatureSpace | None = None
         self._models: dict[str, LinearModel] | None = None
+        self._model_files = ""
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "MailDataset":
@@ -133,6 +135,7 @@ class MailDataset:
 
     def feature_space(self) -> FeatureSpace:
         with _LOCK:
+            self.cleaned()  # forgets the space if the corpus has changed
             if self._space is None:
                 store = self.feature_store()
                 current = latest_version(self.spark, store)
@@ -152,8 +155,28 @@ class MailDataset:
         return current
 
     # -- the given linear models -----------------------------------------
+    def model_files(self) -> str:
+        """Fingerprint of the given model tables."""
+        paths = [self.path(name) for name in (tables.WEIGHTS, tables.FOLDS)]
+        return "|".join(HadoopFS(self.spark, p).fingerprint(p) for p in paths)
+
     def given_models(self) -> dict[str, LinearModel]:
         with _LOCK:
-            if self._models is None:
-                self._models = align_models(self.model_weights(), self.model_folds(), self.feature_space())
+            space, files = self.feature_space(), self.model_files()
+            if self._models is None or files != self._model_files:
+                self._models = align_models(self.model_weights(), self.model_folds(), space)
+                self._model_files = files
             return self._models
+
+    def test_predictions(self) -> DataFrame:
+        """Scores of the test split under every given model, stored once per input."""
+        with _LOCK:
+            models, space = self.given_models(), self.feature_space()
+            store = f"{work_dir(self.spark)}/predictions/{_digest(self.feature_version() + self._model_files)}"
+            current = latest_version(self.spark, store)
+            if current is None:
+                feats = featurize(self.split("test"), space, keep_signals=False)
+                current = new_version(store)
+                score_all_models(feats, models, ["row_id", "label", "dataset_name"]).write.parquet(f"{current}/table")
+                publish(self.spark, current)
+            return self.spark.read.parquet(f"{current}/table")

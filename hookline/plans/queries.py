@@ -8,6 +8,7 @@ Jobs share the cleaned corpus and the fitted feature space through
 from __future__ import annotations
 
 import hashlib
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,17 +23,19 @@ from hookline.operators.features import (
     catalog_frame,
     featurize,
     long_form,
+    signal_maxima,
     vocabulary_frame,
 )
 from hookline.operators.models import fold_average_weights as _fold_average_weights
-from hookline.operators.models import score_all_models
-from hookline.operators.scoring import SCORE_COLUMNS, normalise_messages, score_normalised, top_contributions_long
+from hookline.operators.scoring import SCORE_COLUMNS, normalise_messages, score_normalised, top_contributions_long, warnings
 from hookline.plans.dataset import MailDataset
 from hookline.session import work_dir
 from hookline.sources import message_files
 from hookline.streaming import inbox as inbox_streams
 from hookline.sources.store import new_version, publish
 
+log = logging.getLogger(__name__)
+
 INBOX_KEYS = ["message_id", "received_at"]
 
 
@@ -146,11 +149,16 @@ def signal_block(spark: SparkSession, root: str) -> DataFrame:
 
 
 def signal_class_contrast(spark: SparkSession, root: str) -> DataFrame:
-    return signal_reports.signal_class_contrast(_ds(spark, root).split("train"))
+    """Signals that separate the classes; logs the rows per split and the widths of the feature blocks."""
+    ds = _ds(spark, root)
+    rows = {r["split"]: r["count"] for r in ds.cleaned().groupBy("split").count().collect()}
+    widths = {r["block"]: r["width"] for r in feature_space_summary(spark, root).collect()}
+    log.info("rows: %s; feature block widths: %s", rows, widths)
+    return signal_reports.signal_class_contrast(ds.split("train"))
 
 
 def signal_scale_factors(spark: SparkSession, root: str) -> DataFrame:
-    return signal_reports.signal_scale_factors(_ds(spark, root).feature_space().max_abs, spark)
+    return signal_reports.signal_scale_factors(signal_maxima(_ds(spark, root).split("train")), spark)
 
 
 def source_signal_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -230,10 +238,11 @@ def fold_average_weights(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _test_predictions(spark: SparkSession, root: str) -> DataFrame:
-    ds = _ds(spark, root)
-    space = ds.feature_space()
-    feats = featurize(ds.split("test"), space, keep_signals=False)
-    return score_all_models(feats, ds.given_models(), ["row_id", "label", "dataset_name"])
+    return _ds(spark, root).test_predictions()
+
+
+def _given_model_names(spark: SparkSession, root: str) -> DataFrame:
+    return _ds(spark, root).model_folds().select("model").distinct()
 
 
 def predict_test_split(spark: SparkSession, root: str) -> DataFrame:
@@ -242,15 +251,17 @@ def predict_test_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return evaluation.confusion_matrix(_test_predictions(spark, root))
+    counts = evaluation.confusion_matrix(_test_predictions(spark, root))
+    return evaluation.with_every_model(counts, _given_model_names(spark, root))
 
 
 def classification_report(spark: SparkSession, root: str) -> DataFrame:
-    return evaluation.classification_report(evaluation.confusion_matrix(_test_predictions(spark, root)))
+    return evaluation.classification_report(confusion_matrix(spark, root))
 
 
 def roc_auc(spark: SparkSession, root: str) -> DataFrame:
-    return evaluation.roc_auc(_test_predictions(spark, root))
+    areas = evaluation.roc_auc(_test_predictions(spark, root))
+    return evaluation.with_every_model(areas, _given_model_names(spark, root))
 
 
 def approx_roc_auc(spark: SparkSession, root: str) -> DataFrame:
@@ -258,8 +269,7 @@ def approx_roc_auc(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compare_models(spark: SparkSession, root: str) -> DataFrame:
-    names = _ds(spark, root).model_folds().select("model").distinct()
-    return evaluation.compare_models(_test_predictions(spark, root), names)
+    return evaluation.compare_models(_test_predictions(spark, root), _given_model_names(spark, root))
 
 
 def minmax_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -343,8 +353,13 @@ def explain_verdicts(spark: SparkSession, root: str, model: str = "svm") -> Data
     return scored_inbox(spark, root, model).select(*INBOX_KEYS, "verdict", "explanation")
 
 
-def reliability_warnings(spark: SparkSession, root: str, model: str = "svm") -> DataFrame:
-    return scored_inbox(spark, root, model).select(*INBOX_KEYS, "word_count", "vocab_hits", "warnings")
+def reliability_warnings(spark: SparkSession, root: str) -> DataFrame:
+    """Warnings about short or unfamiliar inbox messages; they depend on no model."""
+    ds = _ds(spark, root)
+    feats = featurize(normalise_messages(ds.inbox(), INBOX_KEYS), ds.feature_space(), keep_signals=False)
+    hits = F.col("body_hits") + F.col("subject_hits")
+    counted = feats.select(*INBOX_KEYS, word_count(F.col("text")).alias("word_count"), hits.alias("vocab_hits"))
+    return counted.withColumn("warnings", warnings(F.col("word_count"), F.col("vocab_hits")))
 
 
 def inbox_risk_by_sender_domain(spark: SparkSession, root: str, model: str = "svm") -> DataFrame:
@@ -386,6 +401,11 @@ def score_message_files(spark: SparkSession, root: str, model: str = "svm") -> D
     return write_scored(spark, scored, f"files-{model}")
 
 
+def score_message_folder(spark: SparkSession, root: str, folder: str, model: str = "svm") -> DataFrame:
+    """Score every message file below ``folder`` with a model of ``root``; fails if there is no such folder."""
+    return scored_files(spark, message_files.read_message_files(spark, folder), root, model)
+
+
 # -- streams ---------------------------------------------------------------------------
 
 def _stream_dirs(spark: SparkSession, name: str, source: str) -> tuple[str, str]:

@@ -35,7 +35,6 @@ from hookline.operators.training import (
 )
 from hookline.plans.dataset import MailDataset, load_feature_space, save_feature_space
 from hookline.session import HadoopFS, cut_lineage, work_dir
-from hookline.sources import tables
 from hookline.sources.store import is_complete, new_version, publish
 
 log = logging.getLogger(__name__)
@@ -62,6 +61,11 @@ def _train_rows(ds: MailDataset) -> DataFrame:
     return training_rows(train, ds.feature_space())
 
 
+def _folded_rows(ds: MailDataset) -> DataFrame:
+    """Stored training rows with their calibration fold."""
+    return splits.with_folds(cut_lineage(_train_rows(ds)), splits.fold_cuts(ds.split("train")))
+
+
 # -- single fits ------------------------------------------------------------------
 
 def class_balance_weights_job(spark: SparkSession, root: str) -> DataFrame:
@@ -90,21 +94,17 @@ def fit_calibration_sigmoid_job(spark: SparkSession, root: str, model: str = "sv
     """Sigmoid per fold of a given model, fitted on that fold's held-out training rows."""
     ds = _ds(spark, root)
     given = ds.given_models()[model]
-    rows = cut_lineage(_train_rows(ds))
-    folds = splits.calibration_folds(ds.split("train"))
-    assigned = rows.join(folds.select("row_id", "fold"), "row_id")
+    rows = _folded_rows(ds)
     out = []
     for fold_model in given.folds:
-        held = assigned.filter(F.col("fold") == fold_model.fold)
+        held = rows.filter(F.col("fold") == fold_model.fold)
         slope, offset, n = fit_sigmoid(heldout_margins(held, fold_model))
         out.append((fold_model.fold, n, slope, offset))
     return spark.createDataFrame(out, "fold int, n_heldout long, slope double, offset double")
 
 
 def _fit_calibrated(ds: MailDataset) -> LinearModel:
-    rows = cut_lineage(_train_rows(ds))
-    folds = splits.calibration_folds(ds.split("train"))
-    return calibrated_svm(rows, folds, ds.feature_space())
+    return calibrated_svm(_folded_rows(ds), ds.feature_space())
 
 
 def _model_frame(spark: SparkSession, model: LinearModel, space: FeatureSpace) -> DataFrame:
@@ -119,8 +119,8 @@ def calibrated_svm_job(spark: SparkSession, root: str) -> DataFrame:
 # -- saved scoring model -------------------------------------------------------------
 
 def model_store(spark: SparkSession, root: str) -> str:
-    raw = tables.table_path(root, tables.CORPUS)
-    key = hashlib.sha1(HadoopFS(spark, raw).fingerprint(raw).encode("utf-8")).hexdigest()[:16]
+    """Folder of the models trained for ``root``; finding it needs no look at the corpus."""
+    key = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
     return f"{work_dir(spark)}/models/{key}"
 
 
@@ -193,13 +193,12 @@ def train_evaluate_models(spark: SparkSession, root: str, n_top: int = 15, n_err
     """Fit both models on train, score test, report metrics, weights and worst errors."""
     ds = _ds(spark, root)
     space = ds.feature_space()
-    rows = cut_lineage(_train_rows(ds))
+    rows = _folded_rows(ds)
     n_train = rows.count()
-    folds = splits.calibration_folds(ds.split("train"))
     # the two models are independent fits: run them as concurrent jobs
     with ThreadPoolExecutor(max_workers=2) as pool:
         logreg_fit = pool.submit(fit_logistic_regression, rows, space)
-        svm = calibrated_svm(rows, folds, space)
+        svm = calibrated_svm(rows, space)
         logreg = LinearModel("logreg", [logreg_fit.result()])
     models = {"logreg": logreg, "svm": svm}
 
