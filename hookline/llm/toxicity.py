@@ -68,6 +68,17 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array(words, pa.list_(pa.string()))], ["toxic", "words"])
 
 
+def _numbered(number: dict[str, int]):
+    """Replaces words by their feature numbers in tasks, so that no text reaches the driver."""
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [[number[w] for w in words if w in number] for words in batch["words"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array(found, pa.list_(pa.int32()))], ["toxic", "found"])
+
+    return pick
+
+
 def _fit(present: np.ndarray, swapped: np.ndarray, labels: np.ndarray, rounds: int = 2000) -> np.ndarray:
     """Weights, the last being the constant, by accelerated gradient steps.
 
@@ -114,15 +125,14 @@ def train_toxicity(labelled: DataFrame) -> dict[str, float]:
     clear = F.abs(in_bad - in_good) / F.sqrt(share * (1 - share) * (1 / bad + 1 / (n - bad)))
     words = [r.word for r in by_word.where(F.col("c") >= 5).select("word", clear.alias("z")).where(F.col("z") >= CLEAR).orderBy(F.desc("z"), "word").limit(FEATURES).collect()]
     number = {w: i for i, w in enumerate(sorted({*words, *SWAPS}))}
-    known_words = F.array(*[F.lit(w) for w in number]) if len(number) < 500 else None
-    kept = sample.select("toxic", F.array_intersect("words", known_words).alias("words") if known_words is not None else "words").toPandas()
-    present, swapped = [], []
-    for i, words_of in enumerate(kept["words"]):
-        mine = {w for w in words_of if w in number}
-        present += [(i, number[w]) for w in mine]
-        swapped += [(i, number[w]) for w in {SWAPS.get(w, w) for w in mine}]
-    pairs = lambda x: np.array(x, np.int64).reshape(-1, 2)
-    weights = _fit(pairs(present), pairs(swapped), kept["toxic"].to_numpy(float))
+    kept = sample.mapInArrow(_numbered(number), "toxic int, found array<int>").toPandas()
+    swap = np.arange(len(number))
+    for term, other in SWAPS.items():
+        swap[number[term]] = number[other]
+    rows = np.repeat(np.arange(len(kept)), kept["found"].map(len))
+    present = np.c_[rows, np.concatenate(kept["found"].to_list())].astype(np.int64)
+    swapped = np.unique(np.c_[rows, swap[present[:, 1]]], axis=0)
+    weights = _fit(present, swapped, kept["toxic"].to_numpy(float))
     return {**{w: float(weights[i]) for w, i in number.items() if i < len(weights) - 1}, "": float(weights[-1])}
 
 
