@@ -17,7 +17,7 @@ from hookline.llm.storage import stored
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
+    """Remove noise lines, and drop documents that fail the quality rules."""
     return keep_good(docs)
 
 

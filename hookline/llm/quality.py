@@ -1,9 +1,9 @@
 """Line-first quality rules.
 
 Each line is judged by itself: symbol noise, navigation bars, shouting,
-boilerplate phrases. Failing lines are removed first; a document goes when it
-has lost too much of its text. Base counts over the whole text come along and
-reject documents that are too short or repeat themselves.
+boilerplate phrases. Failing lines are removed from the text first; a document
+goes when it has lost too much. Base counts over the text as it came reject
+documents that are too short or repeat themselves.
 """
 
 from __future__ import annotations
@@ -63,12 +63,14 @@ def score_quality(docs: DataFrame, carry: tuple[str, ...] = ("doc_id",), least_w
     Takes ``text`` and the columns to ``carry`` along, ``doc_id`` by default;
     more than one come back as the struct ``doc``. Returns
     ``doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
-    base_failed, lost_words, kept``. ``n_repeat_words`` counts the words inside
-    a 5-word sequence that the text holds twice or more. A document fails the
-    base with under ``least_words`` words or over ``most_repeated`` percent
-    repeated ones, and the line rules when failing lines hold more than
-    ``most_lost`` of its words. A null or empty text has zero counts and isn't
-    kept. Equal rows give equal results; an empty table gives none.
+    lost_words, text, base_failed, kept``, where ``text`` has the lines that
+    pass and the counts are those of the text as it came. ``n_repeat_words``
+    counts the words inside a 5-word sequence that the text holds twice or more.
+    A document fails the base with under ``least_words`` words or over
+    ``most_repeated`` percent repeated ones, and the line rules when failing
+    lines hold more than ``most_lost`` of its words. A null or empty text has
+    zero counts, comes back empty and isn't kept. Equal rows give equal results;
+    an empty table gives none.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     key = carry[0] if len(carry) == 1 else "doc"
@@ -99,26 +101,31 @@ def score_quality(docs: DataFrame, carry: tuple[str, ...] = ("doc_id",), least_w
     lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^ \t-\r]"))
     # A line fails only with two marks or a phrase in it, so most texts need no look at their lines.
     suspect = (_count(F.col("text"), "[#*$%&|<>!?»›•]") >= 2) | _furnished(F.col("text"))
-    lost = F.when(suspect, F.aggregate(F.filter("lines", line_fails), F.lit(0), lambda n, x: n + F.size(words(x)))).otherwise(0)
-    counted = placed.withColumn("lines", lines).select(
+    judged = F.when(suspect, F.transform(F.split("text", "\n"), lambda x: F.struct(x.alias("line"), line_fails(x).alias("fails"))))
+    lost = F.aggregate(F.filter("judged", lambda x: x["fails"]), F.lit(0), lambda n, x: n + F.size(words(x["line"])))
+    passing = F.array_join(F.transform(F.filter("judged", lambda x: ~x["fails"]), lambda x: x["line"]), "\n")
+    counted = placed.withColumn("lines", lines).withColumn("judged", judged).select(
         key,
         F.col("n_words").cast("long").alias("n_words"),
         F.length(F.array_join("tokens", "")).cast("long").alias("word_chars"),
         _count(F.col("text"), SYMBOLS).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(F.aggregate("covers", F.lit(0), lambda n, x: n + x), F.lit(0)).cast("long").alias("n_repeat_words"),
-        lost.cast("long").alias("lost_words"),
+        F.coalesce(lost, F.lit(0)).cast("long").alias("lost_words"),
+        F.coalesce(passing, F.col("text")).alias("text"),
     )
     base_failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") * 100 > F.col("n_words") * most_repeated)
     return counted.withColumn("base_failed", base_failed).withColumn("kept", ~F.col("base_failed") & (F.col("lost_words") <= F.col("n_words") * most_lost))
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows that the quality rules reject."""
-    scored = score_quality(docs, tuple(docs.columns))
+    """``docs`` without the rows and lines that the quality rules reject; all columns stay."""
+    others = [c for c in docs.columns if c != "text"]
+    # The struct keeps names apart from those of the counts.
+    scored = score_quality(docs.select(F.struct(*others).alias("doc"), "text"), ("doc",))
     # A row number keeps the optimizer from moving the filter below the steps above,
     # where it would compute them anew for each element of a text.
-    return scored.withColumn("row", F.monotonically_increasing_id()).where("kept and row >= 0").select("doc.*")
+    return scored.withColumn("row", F.monotonically_increasing_id()).where("kept and row >= 0").select(*[F.col("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
