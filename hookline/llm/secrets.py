@@ -1,11 +1,12 @@
-"""Find credentials in texts: a broad pattern proposes, a random forest removes false alarms.
-
-Any long run of letters and digits is a candidate. The forest looks at its
-length, how often it changes between letters, digits and cases, how much of it
-reads like words, whether it is part of a path, and the words before it. It
-learns from labelled findings; without any, from those that the texts settle
-themselves: a random-looking value assigned to a credential's name is a
-secret, and a value that reads like words or stands in plain prose isn't.
+"""Find credentials in texts: broad patterns propose, a random forest removes false alarms.
+
+Candidates are values assigned to a credential's name, whatever their length
+and characters, keys with a known prefix, and long runs of letters and digits.
+Format and place settle many of them: a known key, or a value that a credential's
+name is given, is a secret; what reads like words, paths, dates or numbers isn't.
+A random forest learns from these, or from labelled findings, and judges the
+others by length, changes between letters, digits and cases, how much reads
+like words, and the words before.
 """
 
 from __future__ import annotations
@@ -16,24 +17,47 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hookline.llm.spans import context, matches
+from hookline.llm.spans import context, matches, overlaps
 from hookline.llm.storage import stored
 
-CANDIDATE = r"[A-Za-z0-9_+/=-]{16,}+"
-NAMES = r"(?i)(api[_-]?key|access[_-]?key|auth|credential|passw(or)?d|private[_-]?key|pwd|secret|token)"
+PASSWORD = r"(?:passphrase|passw(?:or)?d|pwd)"
+NAMES = rf"(?:{PASSWORD}|api[_-]?key|access[_-]?key|auth(?!or)|credential|private[_-]?key|secret|token)"
+# Between the start of a name and the value given to it.
+GIVEN = r"""s?(?:[_-]?(?:base|key|string|value))*[0-9]*["']?\s{0,9}(?:=>|:=|[=:])\s{0,9}"""
+ASSIGNED = rf"(?i:{NAMES}{GIVEN})"
+# A quoted value up to its closing quote, or else one up to white space without the sentence's punctuation.
+VALUE = r"""(?:"(?:[^"\\\r\n]++|\\.)++|'(?:[^'\\\r\n]++|\\.)++|[^\s"'](?:\S*[^\s"'.,;:)\]}>])?)"""
+KNOWN = (
+    r"(?<![A-Za-z0-9])(?:(?:AKIA|ASIA)[A-Z0-9]{16}|gh[opsru]_[A-Za-z0-9]{36,}+|github_pat_[A-Za-z0-9_]{22,}+|glpat-[A-Za-z0-9_-]{20,}+|xox[abeoprs]-[A-Za-z0-9-]{10,}+"
+    r"|sk-[A-Za-z0-9_-]{20,}+|[rs]k_(?:live|test)_[A-Za-z0-9]{16,}+|AIza[A-Za-z0-9_-]{35}|eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++)"
+)
+RUN = r"[A-Za-z0-9_+/-]{12,}+={0,2}"
+ANY = f"{ASSIGNED}|{KNOWN}|{RUN}"
+# Masks, variables and calls that stand where a value would.
+PLACEHOLDER = r"^[*.•_xX-]+$|^[<$%{\[]|^[A-Za-z_][A-Za-z0-9_.]*[(\[]"
 AROUND = 32
 SAMPLE = 20_000  # labelled findings learned from, at most about so many
 REDACTED = "[secret]"
 FEATURES = ("length", "changes", "digits", "wordlike", "distinct", "path", "named", "assigned", "quoted")
 
 
-def candidates(docs: DataFrame) -> DataFrame:
-    """``doc_id, start, end, found, before, after`` for each long run with a digit in it."""
+def candidates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``key, start, end, found, before, after`` for each value that may be a credential; none overlap."""
     text = F.col("text")
-    spans = F.filter(matches(text, CANDIDATE, 0), lambda s: s["found"].rlike("[0-9]"))
-    rows = docs.where(text.rlike("[0-9]") & text.rlike(CANDIDATE)).select("doc_id", "text", F.explode(spans).alias("span"))
+
+    def value(s: Column) -> Column:
+        found = F.regexp_replace(s["found"], f"^{ASSIGNED}[\"']?", "")
+        return F.struct((s["end"] - F.length(found)).alias("start"), s["kind"].alias("kind"), s["end"].alias("end"), found.alias("found"))
+
+    apart = lambda spans, others: F.filter(spans, lambda s: ~F.exists(others, lambda o: overlaps(s, o)))
+    # A quoted sentence with a key in it is no value; the key counts.
+    given = F.filter(F.transform(matches(text, ASSIGNED + VALUE, 0), value), lambda s: (F.length(s["found"]) > 0) & ~(s["found"].rlike(r"\s") & s["found"].rlike(f"{KNOWN}|{RUN}")))
+    runs = F.filter(matches(text, RUN, 0), lambda s: s["found"].rlike("[0-9]") | (F.length(s["found"]) >= 16))
+    rows = docs.where(text.rlike(ANY)).select(key, "text", given.alias("given"), matches(text, KNOWN, 0).alias("known"), runs.alias("runs"))
+    rows = rows.select(key, "text", "runs", F.concat("given", apart(F.col("known"), F.col("given"))).alias("sure"))
+    rows = rows.select(key, "text", F.explode(F.concat("sure", apart(F.col("runs"), F.col("sure")))).alias("span"))
     before, after = context(text, F.col("span"), AROUND)
-    return rows.select("doc_id", "span.start", "span.end", "span.found", before.alias("before"), after.alias("after"))
+    return rows.select(key, "span.start", "span.end", "span.found", before.alias("before"), after.alias("after"))
 
 
 def features(found: Column, before: Column, after: Column) -> dict[str, Column]:
@@ -48,52 +72,72 @@ def features(found: Column, before: Column, after: Column) -> dict[str, Column]:
         wordlike,
         F.size(F.array_distinct(F.split(found, ""))) / size,
         (before.rlike(r"[/.~]$") | found.rlike("/[a-z]+/")).cast("int"),
-        before.rlike(NAMES).cast("int"),
+        before.rlike(f"(?i){NAMES}").cast("int"),
         before.rlike(r"""[=:]\s*["']?$""").cast("int"),
         (before.rlike("""["']$""") & after.rlike("""^["']""")).cast("int"),
     )
     return {name: value.cast("double") for name, value in zip(FEATURES, values)}
 
 
-def label_findings(found: DataFrame) -> DataFrame:
-    """Candidates with ``secret`` 1 or 0 where format and place settle it; the others are left out."""
-    f = features(F.col("found"), F.col("before"), F.col("after"))
-    named = F.col("before").rlike(NAMES.replace("(?i)", r"(?i)\b") + r"""\s*[=:]\s*["']?$""")
-    secret = F.when(named & (f["digits"] > 0.1) & (f["wordlike"] < 0.5), 1).when(~F.col("before").rlike(NAMES) & (f["assigned"] == 0), 0)
-    return found.withColumn("secret", secret).where("secret is not null")
+def settled(found: Column, before: Column, after: Column) -> Column:
+    """1 for a secret, 0 for a harmless value, null where format and place don't settle it."""
+    wordlike = features(found, before, after)["wordlike"]
+    end = r"""["']?$"""
+    named, password = before.rlike(ASSIGNED + end), before.rlike(f"(?i:{PASSWORD}{GIVEN}){end}")
+    quoted = before.rlike("""["']$""") & after.rlike("""^["']""")
+    digit, spaced = found.rlike("[0-9]"), found.rlike(r"\s")
+    harmless = (wordlike >= 0.6) | found.rlike(r"^(\p{Lu}?\p{Ll}*|\p{Lu}+|[0-9TZ\s.,:/_+-]+)$")
+    given = named & ~spaced & ((password & (quoted | digit)) | (digit & ~harmless))
+    return F.when(found.rlike(KNOWN), 1).when(named & found.rlike(PLACEHOLDER), 0).when(given, 1).when(harmless & ~(named & quoted), 0)
 
 
-def find_secrets(docs: DataFrame, findings: DataFrame | None = None, threshold: float = 0.5) -> DataFrame:
+def find_secrets(docs: DataFrame, findings: DataFrame | None = None, threshold: float = 0.5, key: str = "doc_id") -> DataFrame:
     """Credentials in each text.
 
-    Takes ``doc_id, text`` (other columns are ignored) and returns ``doc_id,
-    start, end, found, probability``, positions in code points. ``findings``
-    are labelled candidates (``found, before, after, secret``). If all have one
-    label, that label decides. Null and empty texts hold none; repeated rows
-    are searched each; an empty table gives an empty result.
+    Takes ``text`` and the column ``key``, ``doc_id`` by default (other columns
+    are ignored), and returns ``key, start, end, found, probability``, positions
+    in code points. ``findings`` are labelled candidates (``found, before, after,
+    secret``); the forest then judges every candidate, else those that aren't
+    settled. If all examples have one label, that label decides. Null and empty
+    texts hold none; repeated rows are searched each; an empty table gives an
+    empty result.
     """
-    every = stored(candidates(docs))
-    labelled = label_findings(every) if findings is None else findings.where("secret is not null")
+    place = [F.col(c) for c in ("found", "before", "after")]
+    every = stored(candidates(docs, key).withColumn("secret", settled(*place) if findings is None else F.lit(None).cast("int")))
+    labelled = (every if findings is None else findings).where("secret is not null")
     total = max(labelled.count(), 1)
-    sample = stored(labelled.where(F.pmod(F.xxhash64("found", "before"), F.lit(total)) < SAMPLE).select(F.col("secret").cast("int").alias("secret"), "found", "before", "after"))
+    sample = labelled.where(F.pmod(F.xxhash64("found", "before"), F.lit(total)) < SAMPLE).select(F.col("secret").cast("int").alias("secret"), *place)
+    if findings is None:
+        # Elsewhere the same key has no name before it, and another one is shorter.
+        bare = sample.where("secret = 1").select("secret", F.explode(F.array("found", F.substring("found", 1, 20))).alias("found"), F.lit("").alias("before"), F.lit("").alias("after"))
+        sample = sample.unionByName(bare.where(F.length("found") >= 12))
+    sample = stored(sample)
     counts = {r["secret"]: r["count"] for r in sample.groupBy("secret").count().collect()}
-    shown = ["doc_id", "start", "end", "found", "probability"]
+    shown = [key, "start", "end", "found", "probability"]
+    sure = F.col("secret").cast("double")
     if len(counts) < 2:
-        return every.withColumn("probability", F.lit(float(1 in counts))).where(F.col("probability") >= threshold).select(*shown)
-    vectors = lambda df: VectorAssembler(inputCols=list(FEATURES), outputCol="vector").transform(df.withColumns(features(F.col("found"), F.col("before"), F.col("after"))))
+        return every.withColumn("probability", F.coalesce(sure, F.lit(float(1 in counts)))).where(F.col("probability") >= threshold).select(*shown)
+    vectors = lambda df: VectorAssembler(inputCols=list(FEATURES), outputCol="vector").transform(df.withColumns(features(*place)))
     # Rare secrets weigh as much as the many harmless runs.
     weight = F.when(F.col("secret") == 1, 1 / counts[1]).otherwise(1 / counts[0]) * sum(counts.values())
     forest = RandomForestClassifier(labelCol="secret", featuresCol="vector", weightCol="weight", numTrees=30, maxDepth=6, seed=5).fit(vectors(sample.withColumn("weight", weight)))
-    return forest.transform(vectors(every)).withColumn("probability", vector_to_array("probability")[1]).where(F.col("probability") >= threshold).select(*shown)
+    judged = forest.transform(vectors(every)).withColumn("probability", F.coalesce(sure, vector_to_array("probability")[1]))
+    return judged.where(F.col("probability") >= threshold).select(*shown)
 
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with each found credential replaced by REDACTED; all rows and columns stay."""
-    found = find_secrets(docs).groupBy(F.col("doc_id").alias("of")).agg(F.collect_set("found").alias("secrets"))
-    has = F.coalesce(F.col("text").rlike("[0-9]") & F.col("text").rlike(CANDIDATE), F.lit(False))
-    # Only texts with a candidate meet the findings; the others pass as they are.
-    clean = F.aggregate(F.coalesce("secrets", F.array().cast("array<string>")), F.col("text"), lambda t, s: F.replace(t, s, F.lit(REDACTED)))
-    redacted = docs.where(has).join(found, F.col("doc_id") == F.col("of"), "left").withColumn("text", clean).select(*docs.columns)
+    has = F.coalesce(F.col("text").rlike(ANY), F.lit(False))
+    # Only texts with a candidate meet the findings, by a number of their own; the others pass as they are.
+    rows = stored(docs.where(has).select(F.struct(*docs.columns).alias("doc"), "text", F.monotonically_increasing_id().alias("row")))
+    found = find_secrets(rows, key="row").groupBy(F.col("row").alias("of")).agg(F.sort_array(F.collect_list(F.struct("start", "end", "found")), asc=False).alias("secrets"))
+    # From the last one to the first, so that earlier places stay right.
+    placed = F.aggregate("secrets", F.col("text"), lambda t, s: F.overlay(t, F.lit(REDACTED), s["start"] + 1, s["end"] - s["start"]))
+    # A long one may stand elsewhere in the text too; a short one could be part of any word.
+    long = F.filter("secrets", lambda s: (F.length(s["found"]) >= 8) & s["found"].rlike("[0-9]"))
+    clean = F.aggregate(long, placed, lambda t, s: F.replace(t, s["found"], F.lit(REDACTED)))
+    joined = rows.join(found, F.col("row") == F.col("of"), "left").withColumn("clean", F.coalesce(clean, "text"))
+    redacted = joined.select(*[F.col("clean").alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
     return docs.where(~has).unionByName(redacted)
 
 
