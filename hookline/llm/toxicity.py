@@ -1,8 +1,9 @@
 """Toxicity scores from a linear classifier that ignores identity terms.
 
-Labelled texts are seen twice: as written, and with each identity term swapped
-for another group's. Training fits the labels and penalises the difference
-between the two scores, so a neutral mention of a group doesn't raise a score.
+Labelled texts are seen as written, with each identity term swapped for another
+group's, and without these terms. Training fits the labels and penalises the
+differences between the scores, so a neutral mention of a group doesn't raise a
+score. Words are swapped before features are derived, so stems change with them.
 """
 
 from __future__ import annotations
@@ -61,11 +62,34 @@ class _Parts(dict):
         return {p for w in set(text.split()) for p in self[w]}
 
 
+class _Swaps(dict):
+    """Word bytes to the same word for another group; None for words that name no group."""
+
+    def __missing__(self, word: bytes) -> bytes | None:
+        plain = word.decode(errors="replace").lower().strip(EDGES)
+        term = plain.removesuffix("'s").removesuffix("’s")
+        value = self[word] = (SWAPS[term] + plain[len(term) :]).encode() if term in SWAPS else None
+        return value
+
+
+# Features of a text; those that it loses and gains by the swap; those that only identity terms give it.
+VERSIONS = ("words", "lost", "gained", "alone")
+
+
+def _versions(text: bytes, parts: _Parts, swaps: _Swaps) -> tuple[set[str], ...]:
+    words = set(text.split())
+    named = {w for w in words if swaps[w]}
+    rest = {p for w in words - named for p in parts[w]}
+    present = rest.union(*[parts[w] for w in named])
+    swapped = rest.union(*[parts[swaps[w]] for w in named])
+    return present, present - swapped, swapped - present, present - rest
+
+
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        parts = _Parts()
-        words = [list(parts.of(t or b"")) for t in batch["text"].cast(pa.binary()).to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array(words, pa.list_(pa.string()))], ["toxic", "words"])
+        parts, swaps = _Parts(), _Swaps()
+        rows = [[list(v) for v in _versions(t or b"", parts, swaps)] for t in batch["text"].cast(pa.binary()).to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch["toxic"], *[pa.array([r[i] for r in rows], pa.list_(pa.string())) for i in range(len(VERSIONS))]], ["toxic", *VERSIONS])
 
 
 def _numbered(number: dict[str, int]):
@@ -73,35 +97,34 @@ def _numbered(number: dict[str, int]):
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [[number[w] for w in words if w in number] for words in batch["words"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array(found, pa.list_(pa.int32()))], ["toxic", "found"])
+            found = [pa.array([[number[w] for w in words if w in number] for words in batch[v].to_pylist()], pa.list_(pa.int32())) for v in VERSIONS]
+            yield pa.RecordBatch.from_arrays([batch["toxic"], *found], ["toxic", *VERSIONS])
 
     return pick
 
 
-def _fit(present: np.ndarray, swapped: np.ndarray, labels: np.ndarray, rounds: int = 2000) -> np.ndarray:
-    """Weights, the last being the constant, by accelerated gradient steps.
+def _fit(present: np.ndarray, changed: np.ndarray, labels: np.ndarray, width: int, rounds: int = 2000) -> np.ndarray:
+    """Weights of ``width`` features, then the constant, by accelerated gradient steps.
 
-    ``present`` and ``swapped`` are (row, feature) pairs in two columns.
+    ``present`` has (row, feature) pairs in two columns; ``changed`` has (version,
+    feature, sign) for each feature that a version of a text loses or gains.
     """
-    rows, width = len(labels), int(max(present[:, 1].max(initial=-1), swapped[:, 1].max(initial=-1))) + 1
-    # Only rows that a swap changes add to the penalty.
-    changed = np.concatenate([np.c_[present, np.ones(len(present))], np.c_[swapped, -np.ones(len(swapped))]]).astype(np.int64)
+    rows, versions = len(labels), int(changed[:, 0].max(initial=-1)) + 1
 
     def margins(w: np.ndarray) -> np.ndarray:
         return np.bincount(present[:, 0], w[present[:, 1]], rows) + w[-1]
 
-    scale = 1 / np.sqrt(np.append(np.bincount(present[:, 1], minlength=width), rows) + 1)
+    count = lambda pairs, k, n: np.bincount(pairs[:, k], minlength=n)
+    scale = 1 / np.sqrt(np.append(count(present, 1, width) + count(changed, 1, width), rows) + 1)
     # With columns scaled to unit length, the features of the fullest row bound the curvature.
-    full = np.bincount(present[:, 0], minlength=rows).max(initial=0) + 1
-    step = 1 / (0.25 * full + SWAP * 2 * full + RIDGE)
+    step = 1 / (0.25 * (count(present, 0, rows).max(initial=0) + 1) + SWAP * count(changed, 0, versions).max(initial=0) + RIDGE)
     v, last = np.zeros(width + 1), np.zeros(width + 1)
     for t in range(rounds):
         ahead = v + t / (t + 3) * (v - last)
         w = ahead * scale
         error = 1 / (1 + np.exp(-margins(w))) - labels
         slope = np.append(np.bincount(present[:, 1], error[present[:, 0]], width), error.sum())
-        gap = np.bincount(changed[:, 0], w[changed[:, 1]] * changed[:, 2], rows)
+        gap = np.bincount(changed[:, 0], w[changed[:, 1]] * changed[:, 2], versions)
         slope[:-1] += SWAP * np.bincount(changed[:, 1], gap[changed[:, 0]] * changed[:, 2], width)
         slope[:-1] += RIDGE * w[:-1]
         last, v = v, ahead - step * slope * scale
@@ -113,7 +136,7 @@ def train_toxicity(labelled: DataFrame) -> dict[str, float]:
     known = labelled.where("toxic is not null")
     total = known.count()
     part = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(total, 1))) < SAMPLE)
-    sample = stored(part.select(F.col("toxic").cast("int").alias("toxic"), "text").mapInArrow(_distinct_words, "toxic int, words array<string>").dropDuplicates())
+    sample = stored(part.select(F.col("toxic").cast("int").alias("toxic"), "text").mapInArrow(_distinct_words, "toxic int, " + ", ".join(f"{v} array<string>" for v in VERSIONS)).dropDuplicates())
     sizes = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     n, bad = int(sizes[0]), int(sizes[1])
     if not 0 < bad < n:
@@ -125,15 +148,17 @@ def train_toxicity(labelled: DataFrame) -> dict[str, float]:
     clear = F.abs(in_bad - in_good) / F.sqrt(share * (1 - share) * (1 / bad + 1 / (n - bad)))
     words = [r.word for r in by_word.where(F.col("c") >= 5).select("word", clear.alias("z")).where(F.col("z") >= CLEAR).orderBy(F.desc("z"), "word").limit(FEATURES).collect()]
     number = {w: i for i, w in enumerate(sorted({*words, *SWAPS}))}
-    kept = sample.mapInArrow(_numbered(number), "toxic int, found array<int>").toPandas()
-    swap = np.arange(len(number))
-    for term, other in SWAPS.items():
-        swap[number[term]] = number[other]
-    rows = np.repeat(np.arange(len(kept)), kept["found"].map(len))
-    present = np.c_[rows, np.concatenate(kept["found"].to_list())].astype(np.int64)
-    swapped = np.unique(np.c_[rows, swap[present[:, 1]]], axis=0)
-    weights = _fit(present, swapped, kept["toxic"].to_numpy(float))
-    return {**{w: float(weights[i]) for w, i in number.items() if i < len(weights) - 1}, "": float(weights[-1])}
+    kept = sample.mapInArrow(_numbered(number), "toxic int, " + ", ".join(f"{v} array<int>" for v in VERSIONS)).toPandas()
+
+    def pairs(version: str) -> np.ndarray:
+        rows = np.repeat(np.arange(len(kept)), kept[version].map(len))
+        return np.c_[rows, np.concatenate(kept[version].to_list())].astype(np.int64)
+
+    # Even numbers are texts with swapped terms, odd ones texts without them.
+    parts = [(pairs(v), odd, sign) for v, odd, sign in (("lost", 0, 1), ("gained", 0, -1), ("alone", 1, 1))]
+    changed = np.concatenate([np.c_[2 * p[:, 0] + odd, p[:, 1], np.full(len(p), sign)] for p, odd, sign in parts])
+    weights = _fit(pairs("words"), changed, kept["toxic"].to_numpy(float), len(number))
+    return {**{w: float(weights[i]) for w, i in number.items()}, "": float(weights[-1])}
 
 
 def toxicity_score(weights: dict[str, float], text: Column) -> Column:
