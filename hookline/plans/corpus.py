@@ -18,10 +18,12 @@ from pyspark.sql import types as T
 
 from hookline.operators.cleaning import check_columns, clean_corpus
 from hookline.sources.store import latest_version, new_version, publish
-from hookline.sources.tables import read_corpus
+from hookline.sources.tables import read_corpus, read_splits
 
 log = logging.getLogger(__name__)
 
+OTHER_SPLITS = "(other)"
+
 CLEAN_SCHEMA = T.StructType(
     [
         T.StructField("row_id", T.LongType()),
@@ -46,7 +48,7 @@ CLEAN_SCHEMA = T.StructType(
 @dataclass
 class PreparedCorpus:
     path: str
-    rows_read: int | None
+    rows_read: dict[str, int] | None  # by split; None if a stored table was reused
     rows_kept: int | None
     reused: bool
 
@@ -54,13 +56,34 @@ class PreparedCorpus:
     def rows_dropped(self) -> int | None:
         if self.rows_read is None or self.rows_kept is None:
             return None
-        return self.rows_read - self.rows_kept
+        return sum(self.rows_read.values()) - self.rows_kept
 
 
 def read_cleaned(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CLEAN_SCHEMA).parquet(path)
 
 
+def _store_cleaned(spark: SparkSession, raw: DataFrame, store_root: str, splits: list[str]) -> PreparedCorpus:
+    """Clean ``raw`` into a new version below ``store_root``, counting rows on the way."""
+    seen, kept = Observation("rows_read"), Observation("rows_kept")
+    names = splits + [OTHER_SPLITS]
+    other = ~F.coalesce(F.col("split").isin(*splits), F.lit(False))
+    counts = [F.count_if(other if name == OTHER_SPLITS else F.col("split") == name).alias(f"n{i}") for i, name in enumerate(names)]
+    cleaned = clean_corpus(raw.observe(seen, *counts)).observe(kept, F.count("*").alias("n"))
+    version = new_version(store_root)
+    cleaned.write.mode("errorifexists").partitionBy("split").parquet(f"{version}/table")
+    read = {name: int(seen.get[f"n{i}"]) for i, name in enumerate(names)}
+    report = PreparedCorpus(f"{version}/table", read, int(kept.get["n"]), reused=False)
+    publish(spark, version, json.dumps({"rows_read": read, "rows_kept": report.rows_kept}))
+    log.info("cleaned corpus: read %s, kept %s, dropped %s", read, report.rows_kept, report.rows_dropped)
+    return report
+
+
+def _stored(spark: SparkSession, store_root: str) -> PreparedCorpus | None:
+    current = latest_version(spark, store_root)
+    return PreparedCorpus(f"{current}/table", None, None, reused=True) if current else None
+
+
 def prepare_corpus(
     spark: SparkSession,
     raw_path: str,
@@ -69,19 +92,28 @@ def prepare_corpus(
     fmt: str = "parquet",
 ) -> PreparedCorpus:
     """Build (or reuse) the cleaned corpus below ``store_root``."""
-    if not force:
-        current = latest_version(spark, store_root)
-        if current is not None:
-            return PreparedCorpus(f"{current}/table", None, None, reused=True)
+    found = None if force else _stored(spark, store_root)
+    if found:
+        return found
     raw = read_corpus(spark, raw_path, fmt)
     check_columns(raw)
-    seen, kept = Observation("rows_read"), Observation("rows_kept")
-    cleaned = clean_corpus(raw.observe(seen, F.count(F.lit(1)).alias("n"))).observe(kept, F.count(F.lit(1)).alias("n"))
-    version = new_version(store_root)
-    cleaned.write.mode("errorifexists").partitionBy("split").parquet(f"{version}/table")
-    report = PreparedCorpus(f"{version}/table", int(seen.get["n"]), int(kept.get["n"]), reused=False)
-    publish(spark, version, json.dumps({"rows_read": report.rows_read, "rows_kept": report.rows_kept}))
-    log.info(
-        "cleaned corpus: read %s, kept %s, dropped %s", report.rows_read, report.rows_kept, report.rows_dropped
-    )
-    return report
+    return _store_cleaned(spark, raw, store_root, ["train", "test"])
+
+
+def prepare_corpus_from_splits(
+    spark: SparkSession,
+    datasets: dict[str, str],
+    store_root: str,
+    force: bool = False,
+    fmt: str = "parquet",
+) -> PreparedCorpus:
+    """Build (or reuse) the cleaned corpus of a delivery that stores each split apart.
+
+    ``datasets`` names the path of each split. Their order doesn't matter, and a
+    split without rows adds nothing. Fails for a missing dataset, or when no dataset
+    has a required column, naming it.
+    """
+    raw = read_splits(spark, datasets, fmt)
+    check_columns(raw)
+    found = None if force else _stored(spark, store_root)
+    return found or _store_cleaned(spark, raw, store_root, list(datasets))

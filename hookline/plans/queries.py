@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hookline.functions.addresses import parse_address
+from hookline.functions.signals import with_signals
 from hookline.functions.text import word_count
 from hookline.functions.vocabulary import SIGNAL_NAMES
-from hookline.operators import cleaning, evaluation, signal_reports, splits, stats
+from hookline.operators import campaigns, cleaning, distributions, evaluation, signal_reports, splits, stats
 from hookline.operators.features import (
     block_term_counts,
     block_term_stats,
@@ -28,8 +29,9 @@ from hookline.operators.features import (
 )
 from hookline.operators.models import fold_average_weights as _fold_average_weights
 from hookline.operators.scoring import SCORE_COLUMNS, normalise_messages, score_normalised, top_contributions_long, warnings
+from hookline.plans import corpus
 from hookline.plans.dataset import MailDataset
-from hookline.session import work_dir
+from hookline.session import HadoopFS, work_dir
 from hookline.sources import message_files
 from hookline.streaming import inbox as inbox_streams
 from hookline.sources.store import new_version, publish
@@ -50,6 +52,16 @@ def prepare_corpus(spark: SparkSession, root: str) -> DataFrame:
     return _ds(spark, root).cleaned()
 
 
+def prepare_corpus_from_splits(spark: SparkSession, datasets: dict[str, str], force: bool = False) -> DataFrame:
+    """The cleaned corpus of a delivery that stores each split apart, given as ``{split: path}``.
+
+    The table is stored and reused as long as the datasets stay the same.
+    """
+    files = [f"{name}={HadoopFS(spark, path).fingerprint(path)}" for name, path in sorted(datasets.items()) if HadoopFS(spark, path).exists(path)]
+    key = hashlib.sha1("|".join(files).encode("utf-8")).hexdigest()[:16]
+    return corpus.read_cleaned(spark, corpus.prepare_corpus_from_splits(spark, datasets, f"{work_dir(spark)}/cleaned-splits/{key}", force).path)
+
+
 def corpus_cleaning_audit(spark: SparkSession, root: str) -> DataFrame:
     """Rows read, dropped per reason and kept, per split."""
     ds = _ds(spark, root)
@@ -272,6 +284,11 @@ def compare_models(spark: SparkSession, root: str) -> DataFrame:
     return evaluation.compare_models(_test_predictions(spark, root), _given_model_names(spark, root))
 
 
+def operating_points(spark: SparkSession, root: str, max_fpr: tuple[float, ...] = (0.001, 0.01, 0.05)) -> DataFrame:
+    """Lowest threshold of each given model that flags at most a tolerated share of legitimate mail."""
+    return distributions.operating_points(_test_predictions(spark, root), _given_model_names(spark, root), max_fpr)
+
+
 def minmax_scores(spark: SparkSession, root: str) -> DataFrame:
     return evaluation.minmax_scores(_test_predictions(spark, root))
 
@@ -325,11 +342,11 @@ def signal_weights(spark: SparkSession, root: str) -> DataFrame:
 
 # -- scoring arriving messages ----------------------------------------------------
 
-def scored_inbox(spark: SparkSession, root: str, model: str = "svm", k: int = 5) -> DataFrame:
+def scored_inbox(spark: SparkSession, root: str, model: str = "svm", k: int = 5, extra: list[str] | None = None) -> DataFrame:
     """Every inbox row scored with a given model (lazy; see :func:`score_messages`)."""
     ds = _ds(spark, root)
     normal = normalise_messages(ds.inbox(), INBOX_KEYS)
-    return score_normalised(normal, ds.feature_space(), ds.given_models()[model], INBOX_KEYS, k, extra=["sender_domain"])
+    return score_normalised(normal, ds.feature_space(), ds.given_models()[model], INBOX_KEYS, k, extra=extra or ["sender_domain"])
 
 
 def write_scored(spark: SparkSession, scored: DataFrame, name: str) -> DataFrame:
@@ -362,6 +379,19 @@ def reliability_warnings(spark: SparkSession, root: str) -> DataFrame:
     return counted.withColumn("warnings", warnings(F.col("word_count"), F.col("vocab_hits")))
 
 
+def inbox_signal_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each signal's distribution in the inbox has moved from that of the training mail."""
+    ds = _ds(spark, root)
+    inbox = with_signals(normalise_messages(ds.inbox(), INBOX_KEYS))
+    return distributions.signal_drift(with_signals(ds.split("train")), distributions.earliest(inbox, SIGNAL_NAMES))
+
+
+def inbox_sender_campaigns(spark: SparkSession, root: str, model: str = "svm", least: int = 2, factor: float = 3.0) -> DataFrame:
+    """Arriving mail and phishing verdicts by sender and hour, with bursts marked."""
+    scored = scored_inbox(spark, root, model, extra=["sender_email"]).select(*INBOX_KEYS, "sender_email", "verdict")
+    return campaigns.sender_hours(distributions.earliest(scored, ("sender_email", "verdict")), least, factor)
+
+
 def inbox_risk_by_sender_domain(spark: SparkSession, root: str, model: str = "svm") -> DataFrame:
     scored = scored_inbox(spark, root, model).select("message_id", "sender_domain", "probability", "verdict")
     once = scored.dropDuplicates(["message_id"])
@@ -402,7 +432,11 @@ def score_message_files(spark: SparkSession, root: str, model: str = "svm") -> D
 
 
 def score_message_folder(spark: SparkSession, root: str, folder: str, model: str = "svm") -> DataFrame:
-    """Score every message file below ``folder`` with a model of ``root``; fails if there is no such folder."""
+    """Score every message file below ``folder``, or the one file it names, with a model of ``root``.
+
+    Fails if there is no such folder or file. A file that can't be parsed is scored
+    on what could be read, with the reason in ``parse_error``.
+    """
     return scored_files(spark, message_files.read_message_files(spark, folder), root, model)
 
 

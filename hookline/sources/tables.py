@@ -8,9 +8,13 @@ message files (``mail_files``) and a fixed linear model (``model_weights``,
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hookline.session import HadoopFS
+
 CORPUS = "mail_corpus"
 INBOX = "inbox_messages"
 FILES = "mail_files"
@@ -45,12 +49,17 @@ def read_model_folds(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, FOLDS).dropDuplicates(["model", "fold"])
 
 
-def union_splits(frames: dict[str, DataFrame]) -> DataFrame:
-    """Tag each named split and stack them by column name."""
-    out = None
-    for name, frame in frames.items():
-        tagged = frame.withColumn("split", F.lit(name))
-        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
-    if out is None:
+def read_splits(spark: SparkSession, datasets: dict[str, str], fmt: str = "parquet") -> DataFrame:
+    """All rows of datasets stored apart, given as ``{split: path}``, with their split's name in ``split``.
+
+    Columns are matched by name; one that a dataset lacks is null in its rows.
+    Fails for a dataset that doesn't exist, naming it.
+    """
+    if not datasets:
         raise ValueError("no splits given")
-    return out
+    frames = []
+    for name, path in datasets.items():
+        if not HadoopFS(spark, path).exists(path):
+            raise FileNotFoundError(f"dataset of split {name!r} not found: {path}")
+        frames.append(read_corpus(spark, path, fmt).withColumn("split", F.lit(name)))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

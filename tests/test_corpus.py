@@ -6,7 +6,9 @@ import math
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from hookline.plans import corpus
 from hookline.plans import queries as q
 from rules import clean, signals
 
@@ -99,3 +101,28 @@ def test_audit_from_stored_table_equals_recomputed(spark, root):
     stored = sorted(map(tuple, cleaning_audit(raw, q.prepare_corpus(spark, root)).collect()))
     recomputed = sorted(map(tuple, cleaning_audit(raw).collect()))
     assert stored == recomputed
+
+
+def test_corpus_from_splits_stored_apart(spark, tiny, tmp_path):
+    raw = spark.read.parquet(f"{tiny}/mail_corpus.parquet")
+    train, test = (raw.where(F.col("split") == name).drop("split") for name in ("train", "test"))
+    paths = {name: str(tmp_path / name) for name in ("test", "train", "late")}
+    # Column order differs, and only one dataset has a column of its own.
+    train.select(*reversed(train.columns)).write.parquet(paths["train"])
+    test.withColumn("extra", F.lit(1)).write.parquet(paths["test"])
+    test.limit(0).write.parquet(paths["late"])
+    got = q.prepare_corpus_from_splits(spark, paths)
+    expected = q.prepare_corpus(spark, tiny)
+    assert got.schema == expected.schema
+    assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+
+    report = corpus.prepare_corpus_from_splits(spark, dict(reversed(paths.items())), str(tmp_path / "store"))
+    assert report.rows_read == {"late": 0, "train": train.count(), "test": test.count(), corpus.OTHER_SPLITS: 0}
+    assert report.rows_kept == expected.count() and not report.reused
+    assert corpus.prepare_corpus_from_splits(spark, paths, str(tmp_path / "store")).reused
+
+    with pytest.raises(FileNotFoundError, match="'gone'"):
+        q.prepare_corpus_from_splits(spark, paths | {"gone": str(tmp_path / "gone")})
+    test.drop("urls").write.parquet(str(tmp_path / "narrow"))
+    with pytest.raises(ValueError, match="urls"):
+        q.prepare_corpus_from_splits(spark, {"test": str(tmp_path / "narrow")})

@@ -107,7 +107,7 @@ def test_every_model_is_reported_without_test_rows(spark):
 
 def test_new_model_weights_are_noticed(spark, tiny, tmp_path):
     for name in ("mail_corpus", "model_weights", "model_folds"):
-        shutil.copy(f"{tiny}/{name}.parquet", tmp_path)
+        shutil.copyfile(f"{tiny}/{name}.parquet", tmp_path / f"{name}.parquet")
     root = str(tmp_path)
     before = q.predict_test_split(spark, root).toPandas().set_index(["model", "row_id"]).margin
     folds = pd.read_parquet(f"{root}/model_folds.parquet")
@@ -118,11 +118,18 @@ def test_new_model_weights_are_noticed(spark, tiny, tmp_path):
 
 
 def test_folder_of_message_files(spark, tiny, tmp_path):
-    # A message made up for this test.
-    (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "a.txt").write_text("Subject: Verify your account\nFrom: x@example.org\n\nAct now to keep access.")
-    row = q.score_message_folder(spark, tiny, str(tmp_path)).first()
-    assert row.path.endswith("a.txt") and row.parse_error is None and 0 <= row.probability <= 1
+    # Messages made up for this test; one is empty, one has characters without a UTF-8 form.
+    folder = tmp_path / "in box" / "a+b"
+    folder.mkdir(parents=True)
+    (folder / "a.txt").write_text("Subject: Verify your account\nFrom: x@example.org\n\nAct now to keep access.")
+    (folder / "no text%20.log").touch()
+    (tmp_path / "half.eml").write_bytes(b"Subject: s\nContent-Type: text/plain; charset=utf-7\n\nbad +2AA- end\n")
+    rows = {r["path"].rsplit("/", 1)[1]: r for r in q.score_message_folder(spark, tiny, str(tmp_path)).collect()}
+    assert sorted(rows) == ["a.txt", "half.eml", "no text%20.log"]
+    assert all(0 <= r["probability"] <= 1 for r in rows.values()) and rows["a.txt"]["parse_error"] is None
+    alone = q.score_message_folder(spark, tiny, str(folder / "a.txt")).collect()
+    assert alone == [rows["a.txt"]]
+    assert q.score_message_folder(spark, tiny, str(folder / "no text%20.log")).collect() == [rows["no text%20.log"]]
     with pytest.raises(FileNotFoundError, match="absent"):
         q.score_message_folder(spark, tiny, str(tmp_path / "absent"))
 
