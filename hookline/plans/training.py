@@ -30,6 +30,7 @@ from hookline.operators.training import (
     fit_sigmoid,
     fit_squared_hinge_svm,
     heldout_margins,
+    suspect_labels,
     training_rows,
     weight_rows,
 )
@@ -116,6 +117,12 @@ def calibrated_svm_job(spark: SparkSession, root: str) -> DataFrame:
     return _model_frame(spark, _fit_calibrated(ds), ds.feature_space())
 
 
+def suspect_labels_job(spark: SparkSession, root: str) -> DataFrame:
+    """Training messages whose label a model trained without them contradicts, for review."""
+    ds = _ds(spark, root)
+    return suspect_labels(_folded_rows(ds), ds.feature_space())
+
+
 # -- saved scoring model -------------------------------------------------------------
 
 def model_store(spark: SparkSession, root: str) -> str:

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from hookline.operators.features import FeatureSpace, Vocabulary
 from hookline.operators.splits import calibration_folds, stratified_validation_split, validation_quotas
-from hookline.operators.training import fit_logistic_regression, fit_sigmoid, fit_squared_hinge_svm
+from hookline.operators import training
+from hookline.operators.training import fit_logistic_regression, fit_sigmoid, fit_squared_hinge_svm, fit_squared_hinge_svms, suspect_labels
+from hookline.plans import training as jobs
 
 
 def _toy(spark, n=60, d=5, seed=3):
@@ -137,3 +139,28 @@ def test_calibration_folds(spark):
         sizes = [sum(1 for p in positions if p % 3 == f) for f in range(3)]
         expected = [0] * sizes[0] + [1] * sizes[1] + [2] * sizes[2]
         assert [f for _, f in mine] == expected
+
+
+def test_folds_fitted_together_equal_single_fits(spark, monkeypatch):
+    monkeypatch.setattr(training, "BLOCK_ROWS", 7)
+    df, space, X, y = _toy(spark, n=60)
+    none = df.limit(1).select(F.lit(99).cast("long").alias("row_id"), F.lit(0).alias("label"), F.array().cast("array<int>").alias("fx_idx"), F.array().cast("array<double>").alias("fx_val"))
+    rows = df.unionByName(none).withColumn("fold", (F.col("row_id") % 3).cast("int")).withColumn("dataset_name", F.lit(None).cast("string"))
+    together = fit_squared_hinge_svms(rows, space, [0, 1, 2])
+    expected = set()
+    for fold, model in enumerate(together):
+        alone = fit_squared_hinge_svm(rows.where(F.col("fold") != fold), space)
+        assert model.fold == fold
+        assert [*model.weights, model.intercept] == pytest.approx([*alone.weights, alone.intercept], abs=1e-7)
+        margins = X @ np.array(model.weights[: X.shape[1]]) + model.intercept
+        expected |= {(i, round(float(m), 6)) for i, m in enumerate(margins) if i % 3 == fold and (m < 0 if y[i] else m > 0)}
+        expected |= {(99, round(model.intercept, 6))} if fold == 0 and model.intercept > 0 else set()
+    got = suspect_labels(rows, space).collect()
+    assert {(r["row_id"], round(r["margin"], 6)) for r in got} == expected and len(got) == len(expected) > 0
+
+
+def test_suspects_are_training_messages(spark, tiny):
+    suspects = jobs.suspect_labels_job(spark, tiny)
+    assert suspects.columns == ["row_id", "label", "fold", "dataset_name", "margin"]
+    folds = jobs.assign_calibration_folds_job(spark, tiny)
+    assert suspects.count() == suspects.join(folds, ["row_id", "label", "fold"]).count()
