@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hookline.llm.components import connected_components
-from hookline.llm.storage import stored
+from hookline.llm.storage import small_side, stored
 from hookline.llm.words import WordHashes, windows_of
 
 SHINGLE = 5
@@ -143,7 +143,8 @@ def similarity_links(docs: DataFrame, reps: DataFrame, percent: int) -> DataFram
     keys = reps.select("rep", F.explode("bands").alias("key"))
     hubs = keys.groupBy("key").agg(F.min("rep").alias("hub"), F.max("rep").alias("last")).where("hub < last").select("key", "hub")
     near = keys.join(hubs, "key").where("rep > hub").select(F.col("rep").alias("a"), F.col("hub").alias("b")).distinct()
-    clusters = connected_components(near)
+    # Few documents are in a cluster; as long as their list is small, no other text is moved.
+    clusters = small_side(stored(connected_components(near)))
     members = docs.select("doc_id", "text").join(clusters, F.col("doc_id") == F.col("node"))
     sets = stored(members.select(F.col("doc_id").alias("rep"), F.col("component").alias("cluster"), "text").mapInArrow(_to_sets, SETS))
 
