@@ -20,7 +20,8 @@ NOISE = "[#*$%&|<>!?]"
 SEPARATORS = "[|»›•]"
 WINDOW = 5
 
-# Phrases of page furniture; a line with one of them fails.
+# Phrases of page furniture; a line with one of them fails, unless it is long enough to be prose about it.
+FURNITURE_WORDS = 20
 BOILERPLATE = (
     "accept all cookies",
     "all rights reserved",
@@ -49,12 +50,12 @@ def line_fails(line: Column) -> Column:
 
     Fails: more than one symbol or exclamation mark for every two words
     (punctuation), three or more bars or arrows with under four words for each
-    (navigation), or a boilerplate phrase.
+    (navigation), or a boilerplate phrase in a line of up to FURNITURE_WORDS words.
     """
     gaps = _count(line, WHITE + "+") + 1
     noisy = _count(line, NOISE) * 2 > gaps + 2
     separators = _count(line, SEPARATORS)
-    return noisy | ((separators >= 3) & (separators * 4 > gaps)) | _furnished(line)
+    return noisy | ((separators >= 3) & (separators * 4 > gaps)) | ((gaps <= FURNITURE_WORDS) & _furnished(line))
 
 
 def score_quality(docs: DataFrame, carry: tuple[str, ...] = ("doc_id",), least_words: int = 10, most_repeated: int = 20, most_lost: float = 0.3) -> DataFrame:
@@ -63,7 +64,7 @@ def score_quality(docs: DataFrame, carry: tuple[str, ...] = ("doc_id",), least_w
     Takes ``text`` and the columns to ``carry`` along, ``doc_id`` by default;
     more than one come back as the struct ``doc``. Returns
     ``doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
-    lost_words, text, base_failed, kept``, where ``text`` has the lines that
+    base_failed, kept, lost_words, text``, where ``text`` has the lines that
     pass and the counts are those of the text as it came. ``n_repeat_words``
     counts the words inside a 5-word sequence that the text holds twice or more.
     A document fails the base with under ``least_words`` words or over
@@ -115,17 +116,23 @@ def score_quality(docs: DataFrame, carry: tuple[str, ...] = ("doc_id",), least_w
         F.coalesce(passing, F.col("text")).alias("text"),
     )
     base_failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") * 100 > F.col("n_words") * most_repeated)
-    return counted.withColumn("base_failed", base_failed).withColumn("kept", ~F.col("base_failed") & (F.col("lost_words") <= F.col("n_words") * most_lost))
+    kept = ~base_failed & (F.col("lost_words") <= F.col("n_words") * most_lost)
+    extra = ["lost_words", "text"]
+    judged = counted.select(*[c for c in counted.columns if c not in extra], base_failed.alias("base_failed"), kept.alias("kept"), *extra)
+    # Leaving through a one-row generator keeps the optimizer from moving filters on the
+    # result below the steps above, where it would compute them anew for each element.
+    return judged.select(F.inline(F.array(F.struct("*"))))
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows and lines that the quality rules reject; all columns stay."""
+    """``docs`` without the rows and lines that the quality rules reject; all columns stay.
+
+    Null and empty texts go; repeated rows are judged alike.
+    """
     others = [c for c in docs.columns if c != "text"]
     # The struct keeps names apart from those of the counts.
     scored = score_quality(docs.select(F.struct(*others).alias("doc"), "text"), ("doc",))
-    # A row number keeps the optimizer from moving the filter below the steps above,
-    # where it would compute them anew for each element of a text.
-    return scored.withColumn("row", F.monotonically_increasing_id()).where("kept and row >= 0").select(*[F.col("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
+    return scored.where("kept").select(*[F.col("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
