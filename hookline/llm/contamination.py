@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -149,6 +150,37 @@ def _search(items: list[tuple[int, str]]):
     return search
 
 
+def _without(items: list[tuple[int, str]]):
+    """Arrow function that lets only documents without any of ``items`` through."""
+    search = _search(items)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+
+        def numbered() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                waiting.append(batch)
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(batch))), batch["text"]], ["doc_id", "text"])
+
+        # The search answers each batch before it asks for the next one.
+        for found in search(numbered()):
+            batch = waiting.pop()
+            clean = np.ones(len(batch), bool)
+            clean[found["doc_id"].to_numpy()] = False
+            yield batch.filter(pa.array(clean))
+
+    return keep
+
+
+def _item_blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
+    """The items in blocks of about ITEM_WORDS words, each small enough for a task."""
+    items = items.where("text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text")
+    size = items.agg(F.coalesce(F.sum(F.size(F.split("text", r"\s+"))), F.lit(0))).first()[0]
+    passes = math.ceil(size / ITEM_WORDS) or 1
+    for k in range(passes):
+        yield [tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).collect()]
+
+
 def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Documents that hold a benchmark item, with place and number of word edits.
 
@@ -159,22 +191,18 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     and items of under three words are not searched for. Null and empty texts
     hold nothing, repeated rows are reported each, and either table may be empty.
     """
-    items = items.where("text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    size = items.agg(F.coalesce(F.sum(F.size(F.split("text", r"\s+"))), F.lit(0))).first()[0]
-    passes = math.ceil(size / ITEM_WORDS) or 1
-    found = None
-    for k in range(passes):
-        block = [tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).collect()]
-        part = docs.mapInArrow(_search(block), FOUND)
-        found = part if found is None else found.unionByName(part)
-    return found
+    return reduce(DataFrame.unionByName, [docs.mapInArrow(_search(block), FOUND) for block in _item_blocks(items)])
 
 
 def keep_clean(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without those that hold a benchmark item; all columns stay."""
-    found = find_items(docs, items).select(F.col("doc_id").alias("leak")).distinct()
-    return docs.join(found, F.col("doc_id") == F.col("leak"), "left_anti")
+    """``docs`` without those that hold a benchmark item; all columns stay.
+
+    Documents without a text stay, and ids play no part. Either table may be empty.
+    """
+    for block in _item_blocks(items):
+        docs = docs.mapInArrow(_without(block), docs.schema)
+    return docs
 
 
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

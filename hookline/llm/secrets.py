@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hookline.llm.spans import context, matches, overlaps
-from hookline.llm.storage import stored
+from hookline.llm.storage import small_side, stored
 
 PASSWORD = r"(?:passphrase|passw(?:or)?d|pwd)"
 NAMES = rf"(?:{PASSWORD}|api[_-]?key|access[_-]?key|auth(?!or)|credential|private[_-]?key|secret|token)"
@@ -126,19 +126,23 @@ def find_secrets(docs: DataFrame, findings: DataFrame | None = None, threshold:
 
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
-    """``docs`` with each found credential replaced by REDACTED; all rows and columns stay."""
-    has = F.coalesce(F.col("text").rlike(ANY), F.lit(False))
-    # Only texts with a candidate meet the findings, by a number of their own; the others pass as they are.
-    rows = stored(docs.where(has).select(F.struct(*docs.columns).alias("doc"), "text", F.monotonically_increasing_id().alias("row")))
-    found = find_secrets(rows, key="row").groupBy(F.col("row").alias("of")).agg(F.sort_array(F.collect_list(F.struct("start", "end", "found")), asc=False).alias("secrets"))
+    """``docs`` with each found credential replaced by REDACTED; all rows and columns stay.
+
+    Null and empty texts stay as they are. Equal texts are redacted alike, whatever
+    their ids; an id may be null.
+    """
+    # Findings go back to their text by its digest, so that only they are stored.
+    digest = F.when(F.col("text").rlike(ANY), F.sha2("text", 256))
+    found = find_secrets(docs.select(digest.alias("digest"), "text"), key="digest")
+    found = stored(found.groupBy("digest").agg(F.sort_array(F.collect_set(F.struct("start", "end", "found")), asc=False).alias("secrets")))
     # From the last one to the first, so that earlier places stay right.
-    placed = F.aggregate("secrets", F.col("text"), lambda t, s: F.overlay(t, F.lit(REDACTED), s["start"] + 1, s["end"] - s["start"]))
+    placed = F.aggregate("secrets", F.col("doc.text"), lambda t, s: F.overlay(t, F.lit(REDACTED), s["start"] + 1, s["end"] - s["start"]))
     # A long one may stand elsewhere in the text too; a short one could be part of any word.
     long = F.filter("secrets", lambda s: (F.length(s["found"]) >= 8) & s["found"].rlike("[0-9]"))
     clean = F.aggregate(long, placed, lambda t, s: F.replace(t, s["found"], F.lit(REDACTED)))
-    joined = rows.join(found, F.col("row") == F.col("of"), "left").withColumn("clean", F.coalesce(clean, "text"))
-    redacted = joined.select(*[F.col("clean").alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
-    return docs.where(~has).unionByName(redacted)
+    joined = docs.select(F.struct(*docs.columns).alias("doc"), digest.alias("digest")).join(small_side(found), "digest", "left")
+    redacted = F.coalesce(clean, "doc.text")
+    return joined.select(*[redacted.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def leaked_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
