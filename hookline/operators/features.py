@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from hookline.functions.signals import with_signals
 from hookline.functions.terms import term_flags, with_terms
 from hookline.functions.vocabulary import SIGNAL_NAMES
+from hookline.session import cut_lineage
 
 BODY_MIN_DF = 5
 BODY_MAX_TERMS = 10_000
@@ -37,6 +38,13 @@ SUBJECT_MAX_TERMS = 2_000
 
 N_SIGNALS = len(SIGNAL_NAMES)
 
+# The vocabularies: text column, least document frequency and most terms of each block.
+BLOCKS = {"body": ("text", BODY_MIN_DF, BODY_MAX_TERMS), "subject": ("subject", SUBJECT_MIN_DF, SUBJECT_MAX_TERMS)}
+
+SKETCH_ROWS = 2
+CELLS_PER_ROW = 256  # a message brings fewer new terms than this
+MOST_CELLS = 10_000_000  # of the sketch, sent to every executor
+
 
 def const_array(values: list, element_type: str) -> Column:
     """An array constant, folded by the optimizer into a single literal."""
@@ -158,23 +166,65 @@ def block_term_stats(df: DataFrame, blocks: dict[str, str]) -> DataFrame:
     return flags.groupBy("block", "term").agg(F.sum("doc").alias("df"), F.sum("occ").alias("total"))
 
 
+def _cell(row: int, cells: int) -> Column:
+    """Cell of a term in one row of the sketch."""
+    return F.pmod(F.xxhash64(F.lit(row), "block", "term"), F.lit(cells))
+
+
+def _minimum(min_df: dict[str, int]) -> Column:
+    return F.element_at(F.create_map(*[F.lit(x) for pair in min_df.items() for x in pair]), F.col("block"))
+
+
+def frequent_cells(df: DataFrame, blocks: dict[str, str], min_df: dict[str, int], cells: int) -> DataFrame:
+    """The cells ``block, row, cell`` of a count-min sketch that may hold a frequent term.
+
+    Each block has SKETCH_ROWS rows of ``cells`` counters of document frequency.
+    Tasks add up their own counters, so only these are shuffled.
+    """
+    rows = F.array(*[F.struct(F.lit(r).alias("row"), _cell(r, cells).alias("cell")) for r in range(SKETCH_ROWS)])
+    counters = _block_flags(df, blocks).where("doc = 1").select("block", F.inline(rows)).groupBy("block", "row", "cell").agg(F.count("*").alias("df"))
+    return counters.where(F.col("df") >= _minimum(min_df)).select("block", "row", "cell")
+
+
+def frequent_term_stats(df: DataFrame, blocks: dict[str, str], min_df: dict[str, int], cells: int | None = None) -> DataFrame:
+    """:func:`block_term_stats` of the terms in at least ``min_df`` rows, by block.
+
+    Terms that a sketch shows to be rarer are dropped before the shuffle, at the
+    price of a second pass over the text. ``cells`` follows the number of rows by
+    default. If the list of cells grows too long for a broadcast, all terms are
+    counted; the result is the same.
+    """
+    cells = cells or max(1 << 20, CELLS_PER_ROW * df.count())
+    heavy = cut_lineage(frequent_cells(df, blocks, min_df, cells))
+    flags = _block_flags(df, blocks)
+    if heavy.count() <= MOST_CELLS:
+        for row in range(SKETCH_ROWS):
+            listed = heavy.where(F.col("row") == row).select("block", "cell")
+            flags = flags.withColumn("cell", _cell(row, cells)).join(F.broadcast(listed), ["block", "cell"], "left_semi").drop("cell")
+    counted = flags.groupBy("block", "term").agg(F.sum("doc").alias("df"), F.sum("occ").alias("total"))
+    return counted.where(F.col("df") >= _minimum(min_df))
+
+
 def fit_vocabularies(
     train: DataFrame,
     blocks: dict[str, tuple[str, int, int]],
+    stats: DataFrame | None = None,
+    n_docs: int | None = None,
 ) -> dict[str, Vocabulary]:
     """Fit one vocabulary per block: ``{block: (column, min_df, max_terms)}``.
 
+    ``stats`` and ``n_docs`` are the term statistics and the size of ``train``,
+    where they are known already.
+
     A term is kept when it occurs in at least ``min_df`` rows; of those the
     ``max_terms`` with the largest total count, ties by term ascending. The
     IDF is ``ln((1 + n) / (1 + df)) + 1`` with ``n`` counting every row.
     """
-    n_docs = train.count()
-    columns = sorted({c for c, _, _ in blocks.values()})
-    stats = block_term_stats(train.select("row_id", *columns), {b: c for b, (c, _, _) in blocks.items()})
-    min_df = F.lit(None)
-    for block, (_, block_min_df, _) in blocks.items():
-        min_df = F.when(F.col("block") == block, F.lit(block_min_df)).otherwise(min_df)
-    frequent = stats.filter(F.col("df") >= min_df).persist()
+    n_docs = train.count() if n_docs is None else n_docs
+    if stats is None:
+        columns = sorted({c for c, _, _ in blocks.values()})
+        stats = block_term_stats(train.select("row_id", *columns), {b: c for b, (c, _, _) in blocks.items()})
+    frequent = stats.filter(F.col("df") >= _minimum({b: m for b, (_, m, _) in blocks.items()})).persist()
     try:
         out = {}
         for block, (_, _, max_terms) in blocks.items():
@@ -258,6 +308,11 @@ def _tfidf_block(counts: Column, idf: list[float]) -> tuple[Column, Column]:
     return u["indices"], values
 
 
+def with_parts(df: DataFrame, text: str = "text", subject: str = "subject") -> DataFrame:
+    """Append what features are made of, whatever the feature space: terms and signals."""
+    return with_signals(with_terms(with_terms(df, text, "__bt"), subject, "__st"), text=text, subject=subject)
+
+
 def featurize(
     df: DataFrame,
     space: FeatureSpace,
@@ -272,13 +327,14 @@ def featurize(
     input needs ``text``, ``subject``, ``sender_domain``, ``sender_name`` and
     ``urls`` columns.
     """
+    return place_parts(with_parts(df, text, subject), space, keep_signals)
+
+
+def place_parts(staged: DataFrame, space: FeatureSpace, keep_signals: bool = True) -> DataFrame:
+    """The second half of :func:`featurize`, on rows from :func:`with_parts`."""
     b, s = len(space.body), len(space.subject)
-    staged = with_terms(with_terms(df, text, "__bt"), subject, "__st")
     staged = CountVectorizerModel.from_vocabulary(space.body.terms, inputCol="__bt", outputCol="__bc").transform(staged)
-    staged = CountVectorizerModel.from_vocabulary(space.subject.terms, inputCol="__st", outputCol="__sc").transform(
-        staged
-    )
-    staged = with_signals(staged, text=text, subject=subject)
+    staged = CountVectorizerModel.from_vocabulary(space.subject.terms, inputCol="__st", outputCol="__sc").transform(staged)
     b_idx, b_val = _tfidf_block(F.col("__bc"), space.body.idf)
     s_idx, s_val = _tfidf_block(F.col("__sc"), space.subject.idf)
     divisors = space.divisors
@@ -339,24 +395,6 @@ def to_vector(idx: Column, val: Column, size: int) -> Column:
     return F.from_json(F.to_json(F.struct(st.alias("v"))), _VECTOR_SCHEMA)["v"]
 
 
-def space_to_rows(space: FeatureSpace) -> dict:
-    return {
-        "body": space.body.__dict__,
-        "subject": space.subject.__dict__,
-        "max_abs": space.max_abs,
-        "params": space.params,
-    }
-
-
-def space_from_rows(data: dict) -> FeatureSpace:
-    return FeatureSpace(
-        body=Vocabulary(**data["body"]),
-        subject=Vocabulary(**data["subject"]),
-        max_abs=[float(x) for x in data["max_abs"]],
-        params=data.get("params", {}),
-    )
-
-
 class FeatureExtractor:
     """Fit-then-transform wrapper over :class:`FeatureSpace`.
 

@@ -19,10 +19,12 @@ from hookline.functions.text import word_count
 from hookline.functions.vocabulary import SIGNAL_NAMES
 from hookline.operators import campaigns, cleaning, distributions, evaluation, signal_reports, splits, stats
 from hookline.operators.features import (
+    BLOCKS,
     block_term_counts,
     block_term_stats,
     catalog_frame,
     featurize,
+    frequent_term_stats,
     long_form,
     signal_maxima,
     vocabulary_frame,
@@ -192,6 +194,12 @@ def fit_subject_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     return vocabulary_frame(spark, _ds(spark, root).feature_space().subject)
 
 
+def vocabulary_prefilter(spark: SparkSession, root: str) -> DataFrame:
+    """Exact counts of the training terms that reach the vocabularies' least document frequency."""
+    train = _ds(spark, root).split("train").select("row_id", "text", "subject")
+    return frequent_term_stats(train, {b: column for b, (column, _, _) in BLOCKS.items()}, {b: least for b, (_, least, _) in BLOCKS.items()})
+
+
 def feature_catalog(spark: SparkSession, root: str) -> DataFrame:
     ds = _ds(spark, root)
     return spark.read.parquet(f"{ds.feature_version()}/catalog")
