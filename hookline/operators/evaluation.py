@@ -23,6 +23,44 @@ def rounded_score(col: str = "probability") -> Column:
     return F.round(F.col(col), SCORE_DECIMALS)
 
 
+def tenth(score: Column) -> Column:
+    """Which tenth of the unit interval a rounded score lies in, from 0; a score of 1 is in the last."""
+    # Whole numbers keep scores on a border, such as 0.3, on the right side of it.
+    return F.least(F.floor(F.round(score * 10**SCORE_DECIMALS) / 10 ** (SCORE_DECIMALS - 1)), F.lit(9)).cast("int")
+
+
+def probability_calibration(preds: DataFrame) -> DataFrame:
+    """Predicted against observed share of phishing, per model and tenth of probability that occurs."""
+    scored = preds.select("model", "label", rounded_score().alias("score"))
+    bins = scored.groupBy("model", tenth(F.col("score")).alias("bin")).agg(
+        F.count("*").alias("n"), F.count_if(F.col("label") == 1).alias("n_phishing"), F.avg("score").alias("mean_probability")
+    )
+    return bins.withColumn("phishing_rate", F.col("n_phishing") / F.col("n"))
+
+
+def score_drift(scored: DataFrame) -> DataFrame:
+    """How a new model's scores differ from an old one's, per source.
+
+    Takes ``dataset_name`` and the structs ``old`` and ``new`` of ``probability,
+    prediction`` for each row. Histograms count rows by tenth of probability.
+    """
+
+    def counts(side: str) -> Column:
+        place = tenth(F.round(F.col(f"{side}.probability"), SCORE_DECIMALS))
+        return F.array(*[F.count_if(place == b) for b in range(10)])
+
+    changed = lambda side, other: F.count_if((F.col(f"{side}.prediction") == 1) & (F.col(f"{other}.prediction") == 0))
+    return scored.groupBy("dataset_name").agg(
+        F.count("*").alias("n"),
+        F.avg("old.probability").alias("old_mean"),
+        F.avg("new.probability").alias("new_mean"),
+        counts("old").alias("old_histogram"),
+        counts("new").alias("new_histogram"),
+        changed("new", "old").alias("to_phishing"),
+        changed("old", "new").alias("to_legitimate"),
+    )
+
+
 def confusion_matrix(preds: DataFrame) -> DataFrame:
     """``tn, fp, fn, tp`` per model; empty cells are 0."""
     y, p = F.col("label"), F.col("prediction")

@@ -25,7 +25,6 @@ from hookline.operators.features import FeatureSpace, const_array, featurize
 from hookline.operators.models import LinearModel, model_scores, signal_weights, with_fold_margins
 
 SIGNAL_STRUCT = "array<struct<name:string,contribution:double,direction:string>>"
-FALLBACK_EXPLANATION = "The prediction relied mostly on text patterns learned from training data."
 
 SCORE_COLUMNS = ("probability", "prediction", "verdict", "confidence", "signals", "explanation", "warnings")
 
@@ -126,12 +125,7 @@ def explanation(signals: Column, is_phishing: Column) -> Column:
         F.lit("."),
     )
     n = F.size(words)
-    return (
-        F.when(F.size(signals) == 0, F.lit(FALLBACK_EXPLANATION))
-        .when(n == 1, one)
-        .when(n == 2, two)
-        .otherwise(three)
-    )
+    return F.when(n == 1, one).when(n == 2, two).otherwise(three)
 
 
 def warnings(words: Column, hits: Column) -> Column:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,12 +30,13 @@ from hookline.operators.features import (
     signal_maxima,
     vocabulary_frame,
 )
+from hookline.operators.models import FoldModel, LinearModel, align_models, model_scores, with_fold_margins
 from hookline.operators.models import fold_average_weights as _fold_average_weights
 from hookline.operators.scoring import SCORE_COLUMNS, normalise_messages, score_normalised, top_contributions_long, warnings
 from hookline.plans import corpus
 from hookline.plans.dataset import MailDataset
 from hookline.session import HadoopFS, work_dir
-from hookline.sources import message_files
+from hookline.sources import message_files, tables
 from hookline.streaming import inbox as inbox_streams
 from hookline.sources.store import new_version, publish
 
@@ -285,13 +287,41 @@ def roc_auc(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_roc_auc(spark: SparkSession, root: str) -> DataFrame:
-    return evaluation.approx_roc_auc(_test_predictions(spark, root))
+    return evaluation.with_every_model(evaluation.approx_roc_auc(_test_predictions(spark, root)), _given_model_names(spark, root))
 
 
 def compare_models(spark: SparkSession, root: str) -> DataFrame:
     return evaluation.compare_models(_test_predictions(spark, root), _given_model_names(spark, root))
 
 
+def probability_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each given model's probabilities can be believed on held-out mail."""
+    return evaluation.probability_calibration(_test_predictions(spark, root))
+
+
+def model_drift_by_source(spark: SparkSession, root: str, old_version: int | None = None, new_version: int | None = None) -> DataFrame:
+    """Where a retrain changed scores and verdicts on held-out mail, by source.
+
+    Compares the two newest saved versions by default; with fewer than two there is
+    nothing to compare and the result is empty.
+    """
+    ds = _ds(spark, root)
+    weights, folds = (tables.read_table(spark, root, t).withColumn("model", F.col("version").cast("string")) for t in (tables.VERSION_WEIGHTS, tables.VERSION_FOLDS))
+    known = sorted(r["version"] for r in folds.select("version").distinct().collect())
+    old, new = old_version or (known[-2:-1] or [None])[0], new_version or (known[-1:] or [None])[0]
+    wanted = F.col("version").isin([v for v in (old, new) if v is not None])
+    unique = lambda df, *keys: df.where(wanted).dropDuplicates(["model", "fold", *keys])
+    saved = align_models(unique(weights, "feature"), unique(folds), ds.feature_space())
+    missing = [v for v in (old_version, new_version) if v is not None and str(v) not in saved]
+    if missing:
+        raise ValueError(f"no saved model of version {missing[0]}")
+    nothing = LinearModel("", [FoldModel(0, 0.0, -1.0, 0.0, [0.0])])
+    models = {side: replace(saved.get(str(v), nothing), name=side) for side, v in (("old", old), ("new", new))}
+    rows = ds.split("test") if old is not None else ds.split("test").limit(0)
+    scored = with_fold_margins(featurize(rows, ds.feature_space(), keep_signals=False), models)
+    return evaluation.score_drift(scored.select("dataset_name", *[model_scores(m).alias(side) for side, m in models.items()]))
+
+
 def operating_points(spark: SparkSession, root: str, max_fpr: tuple[float, ...] = (0.001, 0.01, 0.05)) -> DataFrame:
     """Lowest threshold of each given model that flags at most a tolerated share of legitimate mail."""
     return distributions.operating_points(_test_predictions(spark, root), _given_model_names(spark, root), max_fpr)

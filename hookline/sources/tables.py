@@ -2,8 +2,9 @@
 
 A dataset folder holds one Parquet table per name: the labelled corpus
 (``mail_corpus``), arriving messages (``inbox_messages``), a listing of raw
-message files (``mail_files``) and a fixed linear model (``model_weights``,
-``model_folds``).
+message files (``mail_files``), a fixed linear model (``model_weights``, ``model_folds``) and
+the saved versions of a model (``model_version_weights``,
+``model_version_folds``).
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ INBOX = "inbox_messages"
 FILES = "mail_files"
 WEIGHTS = "model_weights"
 FOLDS = "model_folds"
+VERSION_WEIGHTS = "model_version_weights"
+VERSION_FOLDS = "model_version_folds"
 
 
 def table_path(root: str, name: str) -> str:

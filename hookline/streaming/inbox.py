@@ -17,6 +17,8 @@ a checkpoint folder, so a stopped job resumes where it left off.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -66,27 +68,25 @@ def stream_score(
 
 
 class BatchSink:
-    """Store each micro-batch under ``<path>/batch=<id>``; skip a batch already stored."""
+    """Store each micro-batch in a folder ``<path>/batch=<id>-<attempt>``; skip a batch already stored.
+
+    An attempt that was cut off lacks the marker of a complete folder. It is never
+    read or added to; the next attempt writes a new one.
+    """
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
+    def _complete(self, fs: HadoopFS, start: str) -> list[str]:
+        return [f"{self.path}/{d}" for d in fs.list_dirs(self.path) if d.startswith(start) and fs.exists(f"{self.path}/{d}/_SUCCESS")]
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        target = f"{self.path}/batch={batch_id:012d}"
-        fs = HadoopFS(batch.sparkSession, target)
-        if fs.exists(f"{target}/_SUCCESS"):
-            return
-        batch.write.mode("errorifexists").parquet(target) if not fs.exists(target) else batch.write.mode(
-            "append"
-        ).parquet(target)
+        name = f"batch={batch_id:012d}"
+        if not self._complete(HadoopFS(batch.sparkSession, self.path), name):
+            batch.write.parquet(f"{self.path}/{name}-{uuid.uuid4().hex[:8]}")
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        fs = HadoopFS(spark, self.path)
-        done = [
-            f"{self.path}/{d}"
-            for d in fs.list_dirs(self.path)
-            if d.startswith("batch=") and fs.exists(f"{self.path}/{d}/_SUCCESS")
-        ]
+        done = self._complete(HadoopFS(spark, self.path), "batch=")
         if not done:
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(*done)

@@ -7,6 +7,7 @@ import shutil
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from hookline.functions.vocabulary import SIGNAL_NAMES
 from hookline.operators import evaluation, signal_reports
@@ -138,3 +139,31 @@ def test_duplicate_report_shuffles_no_text(spark, tiny):
     plan = q.duplicate_message_groups(spark, tiny)._jdf.queryExecution().executedPlan().toString()
     exchange = next(line for line in plan.splitlines() if "Exchange" in line)
     assert "message" in exchange and "text" not in exchange
+
+
+def test_probability_calibration(spark, tiny, predictions):
+    got = q.probability_calibration(spark, tiny).toPandas().set_index(["model", "bin"]).sort_index()
+    score = predictions.probability.round(9)
+    tenths = predictions.assign(score=score, bin=np.minimum((score * 10).astype(int), 9))
+    want = tenths.groupby(["model", "bin"]).agg(n=("label", "size"), n_phishing=("label", "sum"), mean=("score", "mean"))
+    assert got.n.to_dict() == want.n.to_dict() and got.n_phishing.to_dict() == want.n_phishing.to_dict()
+    assert np.allclose(got.mean_probability, want["mean"]) and np.allclose(got.phishing_rate, want.n_phishing / want.n)
+
+
+def test_scores_on_a_border_belong_to_the_upper_tenth(spark):
+    scores = [b / 10 for b in range(11)] + [0.299999999, 0.999999999]
+    rows = spark.createDataFrame([(s,) for s in scores], "s double").select("s", evaluation.tenth(F.col("s")).alias("b"))
+    assert [r["b"] for r in rows.collect()] == [*range(10), 9, 2, 9]
+
+
+def test_drift_between_saved_versions(spark, tiny, cleaned):
+    there = q.model_drift_by_source(spark, tiny, 1, 3).toPandas().fillna({"dataset_name": ""}).set_index("dataset_name")
+    back = q.model_drift_by_source(spark, tiny, 3, 1).toPandas().fillna({"dataset_name": ""}).set_index("dataset_name").loc[there.index]
+    sizes = cleaned[cleaned.split == "test"].dataset_name.fillna("").value_counts().to_dict()
+    assert there.n.to_dict() == sizes and [sum(h) for h in there.old_histogram] == [sum(h) for h in there.new_histogram] == there.n.tolist()
+    assert there.to_phishing.tolist() == back.to_legitimate.tolist() and there.old_mean.tolist() == pytest.approx(back.new_mean.tolist())
+    assert list(map(list, there.new_histogram)) == list(map(list, back.old_histogram))
+    same = q.model_drift_by_source(spark, tiny, 2, 2).toPandas()
+    assert same.to_phishing.sum() == same.to_legitimate.sum() == 0
+    with pytest.raises(ValueError, match="77"):
+        q.model_drift_by_source(spark, tiny, 77)

@@ -194,3 +194,16 @@ def test_folder_stream_scores_each_file_once(spark, small, tmp_path):
     second = run()
     assert second.count() == 3
     assert second.select("path").distinct().count() == 3
+
+
+def test_cut_off_batch_is_written_anew(spark, tmp_path):
+    from hookline.streaming.inbox import BatchSink
+
+    sink = BatchSink(str(tmp_path))
+    half = tmp_path / "batch=000000000003-cut"
+    spark.range(5).write.parquet(str(half))
+    (half / "_SUCCESS").unlink()
+    sink(spark.range(7), 3)
+    sink(spark.range(9), 3)
+    sink(spark.range(2), 4)
+    assert sink.read(spark, "id long").count() == 9
