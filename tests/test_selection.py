@@ -5,9 +5,13 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from hookline.operators.evaluation import roc_auc
 from hookline.operators.features import BLOCKS, block_term_stats, fit_feature_space, fit_vocabularies, frequent_cells, frequent_term_stats, with_parts
+from hookline.operators.models import LinearModel, score_all_models
+from hookline.operators.training import fit_logistic_regression, training_rows
 from hookline.plans import queries as q
 from hookline.plans import selection
+from hookline.plans.dataset import MailDataset
 from hookline.plans.training import load_model
 from hookline.session import work_dir
 from hookline.sources.store import latest_version
@@ -65,3 +69,17 @@ def test_best_strength_is_refitted_and_saved(spark, tiny, train):
     (folder,) = [s for s in spark.sparkContext._jvm.java.io.File(f"{work_dir(spark).removeprefix('file:')}/models-tuned").list()]
     saved = load_model(spark, latest_version(spark, f"{work_dir(spark)}/models-tuned/{folder}"))
     assert len(saved.model.folds) == 1 and any(saved.model.folds[0].weights)
+
+
+def test_every_combination_of_blocks(spark, small):
+    """On enough held-out rows for the combinations to differ."""
+    widths = {r["block"]: r["width"] for r in q.feature_space_summary(spark, small).collect()}
+    got = {r["blocks"]: r for r in selection.feature_block_ablation(spark, small).collect()}
+    assert list(got) == ["body", "subject", "signal", "body+subject", "body+signal", "subject+signal", "body+subject+signal"]
+    assert all(r["n_features"] == sum(widths[b] for b in name.split("+")) for name, r in got.items())
+    ds = MailDataset.open(spark, small)
+    space = ds.feature_space()
+    whole = LinearModel("whole", [fit_logistic_regression(training_rows(ds.split("train"), space).cache(), space)])
+    preds = score_all_models(training_rows(ds.split("test"), space), {"whole": whole}, ["row_id", "label"])
+    assert got["body+subject+signal"]["auc"] == pytest.approx(roc_auc(preds).first()["auc"], abs=0.002)
+    assert len({r["auc"] for r in got.values()}) == 7
