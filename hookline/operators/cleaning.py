@@ -58,14 +58,24 @@ def usable_rows(stripped: DataFrame) -> DataFrame:
     return kept.withColumn("label", F.col("label").cast("int"))
 
 
+def message_digest() -> Column:
+    """Digest of a stripped message: equal for copies of one message; null differs from ''."""
+    digests = [F.coalesce(F.sha2(F.col(c), 256), F.lit("null")) for c in DEDUP_KEYS]
+    return F.sha2(F.concat_ws(" ", *digests), 256)
+
+
+def copy_order() -> Column:
+    """Order of a message's copies; the first one is kept."""
+    return F.struct(split_rank(F.col("split")).alias("rank"), F.col("row_id"))
+
+
 def deduplicate(df: DataFrame, keys: tuple[str, ...] = DEDUP_KEYS) -> DataFrame:
     """Keep one row per equal key: the preferred split, then the lowest row_id.
 
     Keys compare case-sensitively; null equals null but not ''.
     """
     others = [c for c in df.columns if c not in keys]
-    order = F.struct(split_rank(F.col("split")).alias("rank"), F.col("row_id"))
-    kept = df.groupBy(*keys).agg(F.min_by(F.struct(*others), order).alias("__kept"))
+    kept = df.groupBy(*keys).agg(F.min_by(F.struct(*others), copy_order()).alias("__kept"))
     return kept.select(*keys, "__kept.*")
 
 
@@ -98,6 +108,23 @@ def clean_corpus(raw: DataFrame) -> DataFrame:
     )
 
 
+def delivery_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """How cleaned rows of a delivery change a stored cleaned corpus.
+
+    Both sides hold each message once. Returns ``row_id, change, counterpart``: an
+    'added' row comes with the row that it displaces, null if the message is new; a
+    'removed' row with the one that takes its place. Delivered copies of a message
+    whose stored copy is preferred change nothing. Only digests are compared, so no
+    message text crosses the shuffle.
+    """
+    old = stored.select(message_digest().alias("message"), copy_order().alias("old"))
+    new = delivered.select(message_digest().alias("message"), copy_order().alias("new"))
+    entering = new.join(old, "message", "left").where("old is null or new < old")
+    added = F.struct(F.col("new.row_id").alias("row_id"), F.lit("added").alias("change"), F.col("old.row_id").alias("counterpart"))
+    removed = F.struct(F.col("old.row_id").alias("row_id"), F.lit("removed").alias("change"), F.col("new.row_id").alias("counterpart"))
+    return entering.select(F.explode(F.array(added, removed)).alias("c")).select("c.*").where("row_id is not null")
+
+
 def cleaning_audit(raw: DataFrame, cleaned: DataFrame | None = None) -> DataFrame:
     """Rows read, dropped per reason and kept, per split.
 
@@ -141,12 +168,10 @@ def cleaning_audit(raw: DataFrame, cleaned: DataFrame | None = None) -> DataFram
 def _copy_groups(raw: DataFrame) -> DataFrame:
     check_columns(raw)
     stripped = strip_columns(raw.select("row_id", *REQUIRED_COLUMNS))
-    # Groups are told apart by digest, so no message text crosses the shuffle; null differs from ''.
-    digests = [F.coalesce(F.sha2(F.col(c), 256), F.lit("null")) for c in DEDUP_KEYS]
-    usable = usable_rows(stripped).select("row_id", "label", "split", F.sha2(F.concat_ws(" ", *digests), 256).alias("message"))
-    order = F.struct(split_rank(F.col("split")).alias("rank"), F.col("row_id"))
+    # Groups are told apart by digest, so no message text crosses the shuffle.
+    usable = usable_rows(stripped).select("row_id", "label", "split", message_digest().alias("message"))
     return usable.groupBy("message").agg(
-        F.min_by(F.col("row_id"), order).alias("kept_row_id"),
+        F.min_by(F.col("row_id"), copy_order()).alias("kept_row_id"),
         F.count(F.lit(1)).alias("copies"),
         # labels and split names per message are a handful of values: a set
         # keeps partial aggregation and avoids the row expansion of DISTINCT

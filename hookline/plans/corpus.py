@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hookline.operators.cleaning import check_columns, clean_corpus
+from hookline.operators.cleaning import check_columns, clean_corpus, delivery_changes
 from hookline.sources.store import latest_version, new_version, publish
 from hookline.sources.tables import read_corpus, read_splits
 
@@ -117,3 +117,36 @@ def prepare_corpus_from_splits(
     check_columns(raw)
     found = None if force else _stored(spark, store_root)
     return found or _store_cleaned(spark, raw, store_root, list(datasets))
+
+
+def apply_delivery(spark: SparkSession, delivery: DataFrame, store_root: str) -> DataFrame:
+    """Add newly delivered raw rows to the cleaned corpus stored below ``store_root``.
+
+    Afterwards the stored table equals the cleaning of all rows ever delivered, in
+    whatever order they came; row ids must be unique across deliveries. Only the
+    delivery is cleaned: stored rows are compared by digest and copied as they are.
+    Returns the rows that entered or left the table, see
+    :func:`~hookline.operators.cleaning.delivery_changes`; a delivery applied again
+    changes nothing. The update is a new version of the table, so readers keep the old
+    one until it is complete, and also if the update fails.
+    """
+    check_columns(delivery)
+    current = latest_version(spark, store_root)
+    if current is None:
+        raise FileNotFoundError(f"no cleaned corpus below {store_root}")
+    version = new_version(store_root)
+    clean_corpus(delivery).write.parquet(f"{version}/delivery")
+    stored, delivered = read_cleaned(spark, f"{current}/table"), read_cleaned(spark, f"{version}/delivery")
+    delivery_changes(stored, delivered).write.parquet(f"{version}/changes")
+    changes = spark.read.parquet(f"{version}/changes")
+    counts = {r["change"]: r["count"] for r in changes.groupBy("change").count().collect()}
+    log.info("delivery: %s rows added, %s removed", counts.get("added", 0), counts.get("removed", 0))
+    if not counts:
+        return changes
+    staying = stored.join(changes.where("change = 'removed'"), "row_id", "left_anti")
+    entering = delivered.join(changes.where("change = 'added'"), "row_id", "left_semi")
+    staying.unionByName(entering).write.partitionBy("split").parquet(f"{version}/table")
+    if latest_version(spark, store_root) != current:
+        raise RuntimeError(f"another update of {store_root} was published meanwhile; apply the delivery again")
+    publish(spark, version, json.dumps(counts))
+    return changes

@@ -66,6 +66,11 @@ def prepare_corpus_from_splits(spark: SparkSession, datasets: dict[str, str], fo
     return corpus.read_cleaned(spark, corpus.prepare_corpus_from_splits(spark, datasets, f"{work_dir(spark)}/cleaned-splits/{key}", force).path)
 
 
+def apply_corpus_delivery(spark: SparkSession, delivery: str, store_root: str) -> DataFrame:
+    """Add the raw labelled mail at ``delivery`` to a stored cleaned corpus; lists the rows that entered and left it."""
+    return corpus.apply_delivery(spark, tables.read_corpus(spark, delivery), store_root)
+
+
 def corpus_cleaning_audit(spark: SparkSession, root: str) -> DataFrame:
     """Rows read, dropped per reason and kept, per split."""
     ds = _ds(spark, root)

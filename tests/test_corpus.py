@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from hookline.operators import cleaning
 from hookline.plans import corpus
 from hookline.plans import queries as q
 from rules import clean, signals
@@ -126,3 +127,39 @@ def test_corpus_from_splits_stored_apart(spark, tiny, tmp_path):
     test.drop("urls").write.parquet(str(tmp_path / "narrow"))
     with pytest.raises(ValueError, match="urls"):
         q.prepare_corpus_from_splits(spark, {"test": str(tmp_path / "narrow")})
+
+
+def test_deliveries_in_any_order_equal_one_cleaning(spark, tiny, tmp_path):
+    raw = spark.read.parquet(f"{tiny}/mail_corpus.parquet").where("row_id % 4 < 3 or split = 'test'")
+    expected = sorted(map(str, cleaning.clean_corpus(raw).collect()))
+    parts = [str(tmp_path / f"part-{i}") for i in range(3)]
+    for i, path in enumerate(parts):
+        raw.where(F.pmod(F.hash("row_id"), F.lit(3)) == i).write.parquet(path)
+    for order in ([0, 1, 2], [2, 0, 1]):
+        store = str(tmp_path / f"store-{order[0]}")
+        before = {r["row_id"] for r in corpus.read_cleaned(spark, corpus.prepare_corpus(spark, parts[order[0]], store).path).collect()}
+        for i in order[1:]:
+            changes = {r["row_id"]: (r["change"], r["counterpart"]) for r in q.apply_corpus_delivery(spark, parts[i], store).collect()}
+            after = {r["row_id"] for r in corpus.read_cleaned(spark, corpus.prepare_corpus(spark, parts[i], store).path).collect()}
+            assert {k for k, v in changes.items() if v[0] == "added"} == after - before
+            removed = {k: v[1] for k, v in changes.items() if v[0] == "removed"}
+            assert set(removed) == before - after
+            assert removed == {v[1]: k for k, v in changes.items() if v[0] == "added" and v[1] is not None}
+            before = after
+            assert q.apply_corpus_delivery(spark, parts[i], store).count() == 0
+        path = corpus.prepare_corpus(spark, parts[0], store).path
+        assert sorted(map(str, corpus.read_cleaned(spark, path).select(*cleaning.CLEAN_COLUMNS).collect())) == expected
+
+
+def test_failed_deliveries_leave_the_stored_corpus(spark, tiny, tmp_path):
+    store = str(tmp_path / "store")
+    before = corpus.prepare_corpus(spark, f"{tiny}/mail_corpus.parquet", store)
+    raw = spark.read.parquet(f"{tiny}/mail_corpus.parquet")
+    with pytest.raises(ValueError, match="urls"):
+        corpus.apply_delivery(spark, raw.drop("urls"), store)
+    broken = raw.withColumn("row_id", F.col("row_id") + 10**9).withColumn("subject", F.raise_error(F.lit("lost")).cast("string"))
+    with pytest.raises(Exception, match="lost"):
+        corpus.apply_delivery(spark, broken, store)
+    assert corpus.prepare_corpus(spark, f"{tiny}/mail_corpus.parquet", store).path == before.path
+    with pytest.raises(FileNotFoundError):
+        corpus.apply_delivery(spark, raw, str(tmp_path / "nothing"))
