@@ -8,6 +8,7 @@ Jobs share the cleaned corpus and the fitted feature space through
 from __future__ import annotations
 
 import hashlib
+import itertools
 import logging
 from dataclasses import replace
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from hookline.functions.addresses import parse_address
 from hookline.functions.signals import with_signals
 from hookline.functions.text import word_count
-from hookline.functions.vocabulary import SIGNAL_NAMES
+from hookline.functions.vocabulary import PHISHING, SIGNAL_NAMES
 from hookline.operators import campaigns, cleaning, distributions, evaluation, signal_reports, splits, stats
 from hookline.operators.features import (
     BLOCKS,
@@ -38,7 +39,7 @@ from hookline.plans.dataset import MailDataset
 from hookline.session import HadoopFS, work_dir
 from hookline.sources import message_files, tables
 from hookline.streaming import inbox as inbox_streams
-from hookline.sources.store import new_version, publish
+from hookline.sources.store import latest_version, new_version, publish
 
 log = logging.getLogger(__name__)
 
@@ -435,6 +436,45 @@ def inbox_sender_campaigns(spark: SparkSession, root: str, model: str = "svm", l
     return campaigns.sender_hours(distributions.earliest(scored, ("sender_email", "verdict")), least, factor)
 
 
+def _campaign_store(spark: SparkSession, root: str, model: str) -> str:
+    return f"{work_dir(spark)}/campaigns/{model}-{hashlib.sha1(root.rstrip('/').encode('utf-8')).hexdigest()[:16]}"
+
+
+def linked_phishing_campaigns(spark: SparkSession, root: str, model: str = "svm") -> DataFrame:
+    """Campaigns of inbox mail judged phishing, linked by sender addresses and hosts.
+
+    Hosts that legitimate training mail links to don't count. The campaign of each
+    message is stored too; :func:`campaign_messages` opens one.
+    """
+    scored = scored_inbox(spark, root, model, extra=["sender_email", "text"])
+    linked = scored.select(*INBOX_KEYS, "sender_email", "verdict", campaigns.link_hosts(F.col("text")).alias("hosts"))
+    phishing = distributions.earliest(linked, ("sender_email", "verdict", "hosts")).where(F.col("verdict") == PHISHING).drop("verdict")
+    legitimate = _ds(spark, root).split("train").where("label = 0")
+    harmless = legitimate.select(F.explode(campaigns.link_hosts(F.col("text"))).alias("host")).distinct()
+    version = new_version(_campaign_store(spark, root, model))
+    steps = itertools.count()
+
+    def store(df: DataFrame) -> DataFrame:
+        path = f"{version}/steps/{next(steps)}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    found, members = campaigns.linked_campaigns(phishing, harmless, store)
+    members.write.parquet(f"{version}/members")
+    found.write.parquet(f"{version}/campaigns")
+    publish(spark, version)
+    return spark.read.parquet(f"{version}/campaigns")
+
+
+def campaign_messages(spark: SparkSession, root: str, campaign_id: int, model: str = "svm") -> DataFrame:
+    """Inbox rows of one campaign that :func:`linked_phishing_campaigns` found last."""
+    version = latest_version(spark, _campaign_store(spark, root, model))
+    if version is None:
+        raise FileNotFoundError(f"no campaigns stored for {root}")
+    members = spark.read.parquet(f"{version}/members").where(F.col("campaign_id") == campaign_id)
+    return _ds(spark, root).inbox().join(members, "message_id", "left_semi")
+
+
 def inbox_risk_by_sender_domain(spark: SparkSession, root: str, model: str = "svm") -> DataFrame:
     scored = scored_inbox(spark, root, model).select("message_id", "sender_domain", "probability", "verdict")
     once = scored.dropDuplicates(["message_id"])
