@@ -14,4 +14,4 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

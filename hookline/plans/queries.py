@@ -547,7 +547,7 @@ def stream_dedup_inbox(spark: SparkSession, root: str) -> DataFrame:
     ds = _ds(spark, root)
     source = ds.path("inbox_messages")
     sink_path, checkpoint = _stream_dirs(spark, "dedup", source)
-    sink = inbox_streams.BatchSink(sink_path)
+    sink = inbox_streams.dedup_sink(sink_path)
     stream = inbox_streams.read_stream(spark, source, ds.inbox().schema)
     inbox_streams.run_to_end(inbox_streams.stream_dedup(stream, sink, checkpoint))
     return inbox_streams.read_dedup(spark, sink)
@@ -558,7 +558,7 @@ def stream_hourly_verdicts(spark: SparkSession, root: str, model: str = "svm") -
     ds = _ds(spark, root)
     source = ds.path("inbox_messages")
     sink_path, checkpoint = _stream_dirs(spark, f"hourly-{model}", source)
-    sink = inbox_streams.BatchSink(sink_path)
+    sink = inbox_streams.hourly_sink(sink_path)
     stream = inbox_streams.read_stream(spark, source, ds.inbox().schema)
     query = inbox_streams.stream_hourly(stream, ds.feature_space(), ds.given_models()[model], sink, checkpoint)
     inbox_streams.run_to_end(query)

@@ -110,7 +110,8 @@ def test_message_files(spark):
     assert [p["used"] for p in rows[0]["parts"]] == [False, True, False]
 
 
-def test_streams_lose_nothing_over_many_files(spark, tmp_path):
+@pytest.mark.parametrize("merge_every", [2, 100])
+def test_streams_lose_nothing_over_many_files(spark, tmp_path, merge_every):
     """Files out of arrival order, one far future send time, another time zone and a restart between batches."""
     from hookline.streaming import inbox
 
@@ -122,7 +123,7 @@ def test_streams_lose_nothing_over_many_files(spark, tmp_path):
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     try:
-        sink = inbox.BatchSink(str(tmp_path / "sink"))
+        sink = inbox.dedup_sink(str(tmp_path / "sink"), merge_every)
         for part in (rows[:10], rows[10:]):
             spark.createDataFrame(part, schema).repartition(5).write.mode("append").parquet(table)
             stream = inbox.read_stream(spark, table, spark.read.parquet(table).schema, files_per_batch=1)
@@ -199,11 +200,31 @@ def test_folder_stream_scores_each_file_once(spark, small, tmp_path):
 def test_cut_off_batch_is_written_anew(spark, tmp_path):
     from hookline.streaming.inbox import BatchSink
 
-    sink = BatchSink(str(tmp_path))
+    sink = BatchSink(str(tmp_path), "id long", ["id"], lambda rows: rows)
     half = tmp_path / "batch=000000000003-cut"
     spark.range(5).write.parquet(str(half))
     (half / "_SUCCESS").unlink()
     sink(spark.range(7), 3)
     sink(spark.range(9), 3)
     sink(spark.range(2), 4)
-    assert sink.read(spark, "id long").count() == 9
+    assert sink.read(spark).count() == 9
+
+
+def test_reads_leave_settled_batches_alone(spark, tmp_path):
+    """Made-up mail, a batch an hour: each message is sent again within three hours, and one after days."""
+    from hookline.streaming.inbox import hourly_sink, read_hourly
+
+    sink, start = hourly_sink(str(tmp_path), merge_every=4), datetime(2026, 3, 1)
+    schema = "window_start timestamp, window_end timestamp, message_id long, probability double, phishing boolean, last_received_at timestamp"
+    hours = {b: [m for m in (b, b - 2) if m >= 0] + [1] * (b == 21) for b in range(22)}
+    for b, ids in hours.items():
+        rows = [(start + timedelta(hours=m // 3), start + timedelta(hours=m // 3 + 1), m, m / 40, m % 2 == 0, start + timedelta(hours=b)) for m in ids]
+        sink(spark.createDataFrame(rows, schema), b)
+        sink(spark.createDataFrame(rows, schema), b)  # repeated after a restart
+    got = {r["window_start"]: (r["n_messages"], r["n_phishing"], round(r["avg_probability"], 9)) for r in read_hourly(spark, sink).collect()}
+    want = {}
+    for m in range(22):
+        want.setdefault(start + timedelta(hours=m // 3), []).append(m)
+    assert got == {h: (len(ms), sum(m % 2 == 0 for m in ms), round(sum(ms) / len(ms) / 40, 9)) for h, ms in want.items()}
+    read = {f.split("/")[-2 if "batch=" in f else -3].split("-")[0] for f in sink.read(spark).inputFiles()}
+    assert {r for r in read if r.startswith("batch")} == {"batch=000000000020", "batch=000000000021"}
