@@ -164,3 +164,37 @@ def test_suspects_are_training_messages(spark, tiny):
     assert suspects.columns == ["row_id", "label", "fold", "dataset_name", "margin"]
     folds = jobs.assign_calibration_folds_job(spark, tiny)
     assert suspects.count() == suspects.join(folds, ["row_id", "label", "fold"]).count()
+
+
+def test_steps_do_not_grow_with_correlated_features(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    n, width = 400, 60
+    common = rng.random((n, 1))
+    X = common + rng.random((n, width)) * np.logspace(0, -2.5, width)
+    y = (X[:, 1] - X[:, 0] + 0.2 * rng.normal(size=n) > np.median(X[:, 1] - X[:, 0])).astype(int)
+    rows = [(int(label), 0, list(range(width)), [float(v) for v in x]) for label, x in zip(y, X)]
+    df = spark.createDataFrame(rows, "label int, fold int, fx_idx array<int>, fx_val array<double>").coalesce(2)
+    asked, search = [], training._lbfgs
+
+    def counted(*args, **kwargs):
+        steps = search(*args, **kwargs)
+        request = next(steps)
+        while True:
+            asked.append(request)
+            answer = yield request
+            try:
+                request = steps.send(answer)
+            except StopIteration as done:
+                return done.value
+
+    monkeypatch.setattr(training, "_lbfgs", counted)
+    # A large weight per row stands for many rows.
+    weight = {-1.0: 1000.0, 1.0: 1000.0}
+    svm, logreg = training.fit_together(df, width, [training.Fit(training.squared_hinge, weight, 1.0), training.Fit(training.logistic, weight, 0.0)], 2000)
+    assert len(asked) < 100
+    signs, full = np.where(y == 1, 1.0, -1.0), np.hstack([X, np.ones((n, 1))])
+    for theta, loss, penalty in ((svm, training.squared_hinge, 1.0), (logreg, training.logistic, 0.0)):
+        slope = 1000.0 * loss(signs * (full @ theta))[1] * signs
+        assert np.abs(full.T @ slope + theta * np.append(np.ones(width), penalty)).max() < 1e-6
+    only = training.fit_together(df, width, [training.Fit(training.logistic, weight, 0.0, features=((0, 2), (5, 6)))], 2000)[0]
+    assert set(np.flatnonzero(only[:-1])) == {0, 1, 5}
