@@ -56,7 +56,7 @@ HINTS = (
 # Endings of mail domains: countries and the common general ones.
 ENDING = r"(?i)(?<![a-z0-9-])(?:[a-z]{2}|app|biz|com|dev|edu|gov|info|int|mil|name|net|org)$"
 AROUND = 24
-SAMPLE = 300  # valid and failed matches of each kind learned from, at most about so many
+MOST_WEIGHT = 300.0  # of all valid or all failed matches of a kind together, so that no kind drowns the others
 PRECISION = 0.95  # of what a kind's threshold lets through, on examples left out of training
 FEATURES = ("kind", "sound", "hinted", "digits", "letters", "groups", "last", "dots", "dashes", "spaces", "slashes", "colons", "brackets", "touching", "amount")
 
@@ -114,23 +114,22 @@ def looser(kind: Column, found: Column) -> Column:
 
 
 def _examples(tried: DataFrame) -> DataFrame:
-    """``kind, found, before, after, truth`` from strict matches ``key, kind, start, found, before, after``."""
+    """``kind, found, before, after, truth, weight`` from all strict matches ``key, kind, start, found, before, after``."""
     spark = tried.sparkSession
     tried = tried.withColumn("valid", _valid(F.col("kind"), F.col("found")))
     counts = {(r["kind"], r["valid"]): r["count"] for r in tried.groupBy("kind", "valid").count().collect()}
-    share = F.lit(1)
+    weight = F.lit(1.0)
     for (kind, valid), count in counts.items():
-        share = F.when((F.col("kind") == kind) & (F.col("valid") == valid), count).otherwise(share)
-    chosen = tried.where(F.pmod(F.xxhash64("key", "kind", "start"), share) < SAMPLE)
-    forms = chosen.select("kind", "valid", "before", "after", F.explode(looser(F.col("kind"), F.col("found"))).alias("found"))
+        weight = F.when((F.col("kind") == kind) & (F.col("valid") == valid), min(1.0, MOST_WEIGHT / count)).otherwise(weight)
+    forms = tried.select("kind", "valid", "before", "after", weight.alias("weight"), F.explode(looser(F.col("kind"), F.col("found"))).alias("found"))
     judged = lambda as_kind: F.when(F.col("valid"), as_kind == F.col("kind")).when(as_kind == F.col("kind"), F.lit(False))
-    right = forms.select(F.explode(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda k: F.struct(k.alias("kind"), judged(k).alias("truth")))).alias("as"), "found", "before", "after")
+    right = forms.select(F.explode(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda k: F.struct(k.alias("kind"), judged(k).alias("truth")))).alias("as"), "found", "before", "after", "weight")
     # Words that only read like an address end in no domain.
-    unended = forms.where("valid and kind = 0").select("kind", F.concat("found", F.lit("word")).alias("found"), "before", "after", F.lit(False).alias("truth"))
+    unended = forms.where("valid and kind = 0").select("kind", F.concat("found", F.lit("word")).alias("found"), "before", "after", F.lit(False).alias("truth"), "weight")
     day = F.timestamp_seconds(F.col("id") * 7_654_321)
     dates = spark.range(200).select(F.explode(F.array(*[F.date_format(day, p) for p in ("yyyy-MM-dd", "dd.MM.yyyy", "MM/dd/yyyy", "HH:mm:ss", "yyyyMMdd", "yyyy-MM-dd HH")])).alias("found"))
-    wrong = dates.select(F.explode(F.array(*map(F.lit, range(1, 4)))).alias("kind"), "found", F.lit(" ").alias("before"), F.lit(" ").alias("after"), F.lit(False).alias("truth"))
-    return right.select("as.kind", "found", "before", "after", "as.truth").where("truth is not null").unionByName(unended).unionByName(wrong)
+    wrong = dates.select(F.explode(F.array(*map(F.lit, range(1, 4)))).alias("kind"), "found", F.lit(" ").alias("before"), F.lit(" ").alias("after"), F.lit(False).alias("truth"), F.lit(1.0).alias("weight"))
+    return right.select("as.kind", "found", "before", "after", "as.truth", "weight").where("truth is not null").unionByName(unended).unionByName(wrong)
 
 
 def _judged(proposals: DataFrame, examples: DataFrame) -> DataFrame | None:
@@ -138,14 +137,14 @@ def _judged(proposals: DataFrame, examples: DataFrame) -> DataFrame | None:
     place = [F.col(c) for c in ("kind", "found", "before", "after")]
     assembler = VectorAssembler(inputCols=[f"features.{name}" for name in FEATURES], outputCol="vector")
     measures = F.struct(*[value.alias(name) for name, value in _features(*place).items()]).alias("features")
-    # Stored as numbers, so that no round of training reads the texts again.
-    known = stored(examples.select("kind", measures, F.col("truth").cast("int").alias("label"), (F.pmod(F.xxhash64("found"), F.lit(4)) == 0).alias("held_out")))
+    # Stored as numbers, so that no round of training reads the texts again. Many examples measure the same; they become one row.
+    measured = examples.select("kind", measures, F.col("truth").cast("int").alias("label"), (F.pmod(F.xxhash64("found"), F.lit(4)) == 0).alias("held_out"), "weight")
+    known = stored(measured.groupBy("kind", "features", "label", "held_out").agg(F.sum("weight").alias("weight")))
     if known.where("not held_out").select("label").distinct().count() < 2:
         return None
-    # Some ten thousand short rows: one task, so that no round of training waits for many tiny ones.
-    trees = GBTClassifier(featuresCol="vector", maxIter=10, maxDepth=5, seed=3).fit(assembler.transform(known.where("not held_out").coalesce(1)))
+    trees = GBTClassifier(featuresCol="vector", weightCol="weight", maxIter=10, maxDepth=5, seed=3).fit(assembler.transform(known.where("not held_out")))
     chance = vector_to_array("probability")[1]
-    steps = trees.transform(assembler.transform(known.where("held_out"))).groupBy("kind", F.floor(chance * 20).alias("step")).agg(F.sum("label").alias("right"), F.count("*").alias("all")).orderBy(F.desc("step")).collect()
+    steps = trees.transform(assembler.transform(known.where("held_out"))).groupBy("kind", F.floor(chance * 20).alias("step")).agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("all")).orderBy(F.desc("step")).collect()
     least = []
     for kind in range(len(KINDS)):
         right = every = 0
@@ -184,7 +183,7 @@ def find_personal_data(docs: DataFrame, findings: DataFrame | None = None) -> Da
 
     each = lambda name: scanned.select("key", "strict", F.explode(name).alias("p")).select("key", "strict", "p.span", "p.span.*", "p.before", "p.after")
     open_ones = each("loose").where(~F.exists("strict", lambda s: overlaps(s, F.col("span")))).drop("strict")
-    accepted = _judged(open_ones, _examples(each("tried").drop("strict")) if findings is None else findings)
+    accepted = _judged(open_ones, _examples(each("tried").drop("strict")) if findings is None else findings.withColumn("weight", F.lit(1.0)))
     if accepted is None:
         return strict.select("doc_id", "strict", F.col("strict").alias("spans"))
     ranked = F.sort_array(F.collect_list(F.struct("chance", "span")), asc=False)

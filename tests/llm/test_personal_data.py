@@ -6,6 +6,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from hookline.llm import pii
 
@@ -78,3 +79,11 @@ def test_labelled_findings_replace_the_corpus_as_examples(spark):
     docs = spark.createDataFrame([(1, "call (017) 555-7713 or in 12/2013 x"), (2, None), (None, "")], "doc_id long, text string")
     got = {r["doc_id"]: [s["found"] for s in r["spans"]] for r in pii.find_personal_data(docs, findings).collect()}
     assert got == {1: ["(017) 555-7713"], 2: [], None: []}
+
+
+def test_every_strict_match_is_learned_from(spark):
+    # Made-up addresses of a reserved domain.
+    tried = spark.range(1000).select(F.col("id").alias("key"), F.lit(0).alias("kind"), F.lit(0).alias("start"), F.format_string("user%d@example.org", "id").alias("found"), F.lit("").alias("before"), F.lit("").alias("after"))
+    learned = pii._examples(tried).where("kind = 0 and truth").groupBy("found").agg(F.sum("weight").alias("weight")).collect()
+    assert {f"user{i} at example dot org" for i in range(1000)} <= {r["found"] for r in learned}
+    assert sum(r["weight"] for r in learned) == pytest.approx(3 * pii.MOST_WEIGHT)
