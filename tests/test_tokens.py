@@ -1,4 +1,4 @@
-"""Native tokenisation (translate table and word class) against Python's NFKD and regex."""
+"""Tokens and term counts of text against plain Python."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ import random
 
 from pyspark.sql import functions as F
 
-from hookline.functions.terms import tokenize_py, with_tokens
+import rules
+from hookline.functions.terms import count_terms, terms_py, tokenize_py, with_tokens
+from hookline.operators.features import block_term_counts
 
 
 def _compare(spark, values):
@@ -22,6 +24,7 @@ def test_tokens_on_corpus_and_inbox(spark, small):
     inbox = spark.read.parquet(f"{root}/inbox_messages.parquet").select("text", "subject").collect()
     values = [v for r in corpus + inbox for v in (r["text"], r["subject"]) if v is not None]
     _compare(spark, values)
+    assert all(terms_py(v) == rules.terms(v) for v in values)
 
 
 def test_tokens_on_random_unicode(spark):
@@ -36,3 +39,20 @@ def test_tokens_on_random_unicode(spark):
         pool = rng.choice(pools)
         values.append("".join(chr(rng.choice(pool)) if rng.random() < 0.8 else " " for _ in range(rng.randint(0, 40))))
     _compare(spark, values)
+    assert all(terms_py(v) == rules.terms(v) for v in values)
+
+
+def test_terms_are_added_up_before_they_leave_a_task(spark):
+    df = spark.range(0, 2000, 1, 2).selectExpr("id as row_id", "'pay the bill now' as text", "if(id % 2 = 0, 'bill', null) as subject")
+    got = count_terms(df, {"body": "text", "subject": "subject"})
+    assert got.count() == 2 * (7 + 1)
+    assert {tuple(r) for r in got.groupBy("block").sum("df", "total").collect()} == {("body", 14000, 14000), ("subject", 1000, 1000)}
+
+
+def test_terms_of_a_message_are_counted_where_it_is_read(spark):
+    df = spark.createDataFrame([(1, "pay pay now"), (2, "pay"), (3, None)], "row_id long, text string")
+    counts = block_term_counts(df, {"body": "text"})
+    assert sorted(map(tuple, counts.collect())) == [(1, "body", "now", 1), (1, "body", "pay", 2), (1, "body", "pay now", 1), (1, "body", "pay pay", 1), (2, "body", "pay", 1)]
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+    twice = block_term_counts(df.union(df), {"body": "text"})
+    assert {tuple(r) for r in twice.collect()} == {(i, b, t, 2 * n) for i, b, t, n in counts.collect()}
