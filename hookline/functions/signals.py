@@ -1,18 +1,24 @@
-"""The 22 hand-crafted message signals as native column expressions.
+"""The 22 hand-crafted message signals.
 
-Every signal is a plain projection of one row (no shuffle, no Python): body
+Every signal is a plain projection of one row, without a shuffle: body
 structure, keyword pressure, subject style, sender shape and URL load. The
-result is a double per signal, in the order of :data:`SIGNAL_NAMES`.
+result is a double per signal, in the order of :data:`SIGNAL_NAMES`. Bodies are
+long and looked through for dozens of phrases, so a small Arrow function reads
+them; all else are native column expressions.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.functions import arrow_udf
 
-from hookline.functions.text import CAPS_PATTERN, HTML_PATTERN, NONWS_CLASS
 from hookline.functions.vocabulary import (
     ACTION_WORDS,
     FINANCIAL_WORDS,
@@ -24,6 +30,28 @@ from hookline.functions.vocabulary import (
 )
 
 
+# Whole words of two or more ASCII capitals.
+_CAPS = re.compile(r"[A-Z](?<!\w[A-Z])[A-Z]++(?!\w)")
+# The start of a tag-like span: '<' then a letter or '/'; it ends at the next '>'.
+_TAG = re.compile(r"<[a-zA-Z/]")
+
+_BODY_KEYWORDS = (URGENCY_WORDS, FINANCIAL_WORDS, ACTION_WORDS, THREAT_WORDS, PRIZE_WORDS)
+_BODY_COUNTS = ("words", "exclamations", "questions", "caps", "html", "urgency", "financial", "action", "threat", "prize")
+
+
+def _body_counts(text: str) -> list[int]:
+    lowered, tag = text.lower(), _TAG.search(text)
+    html = tag is not None and text.find(">", tag.end()) >= 0
+    return [len(text.split()), text.count("!"), text.count("?"), len(_CAPS.findall(text)), html, *[sum([k in lowered for k in words]) for words in _BODY_KEYWORDS]]
+
+
+@arrow_udf(T.StructType([T.StructField(name, T.DoubleType()) for name in _BODY_COUNTS]))
+def body_counts(texts: pa.Array) -> pa.Array:
+    """What a body holds of words, marks, capitals, tags and the phrases of each keyword list."""
+    counts = np.array([_body_counts(t) for t in texts.to_pylist()], np.float64).reshape(-1, len(_BODY_COUNTS))
+    return pa.StructArray.from_arrays([pa.array(column) for column in counts.T.copy()], list(_BODY_COUNTS))
+
+
 def keyword_score(lowered: Column, keywords: Sequence[str]) -> Column:
     """How many distinct phrases of ``keywords`` occur anywhere in ``lowered``.
 
@@ -60,27 +88,26 @@ def with_signals(
     )
     base = base.withColumns(
         {
-            "__tl": F.lower(F.col("__t")),
+            "__b": body_counts(F.make_valid_utf8("__t")),
             "__sl": F.lower(F.col("__s")),
             "__chars": F.length("__t").cast("double"),
-            "__words": F.greatest(F.regexp_count("__t", F.lit(NONWS_CLASS + "+")), F.lit(1)).cast("double"),
         }
     )
-    t, s, tl, sl = F.col("__t"), F.col("__s"), F.col("__tl"), F.col("__sl")
-    chars, words, u, d = F.col("__chars"), F.col("__words"), F.col("__u"), F.col("__d")
+    s, sl, body = F.col("__s"), F.col("__sl"), F.col("__b")
+    chars, words, u, d = F.col("__chars"), F.greatest(body["words"], F.lit(1.0)), F.col("__u"), F.col("__d")
     signals = {
         "text_char_count": chars,
         "text_word_count": words,
         "text_avg_word_len": chars / words,
-        "text_exclamation_count": F.regexp_count(t, F.lit("!")).cast("double"),
-        "text_question_count": F.regexp_count(t, F.lit("[?]")).cast("double"),
-        "text_caps_ratio": F.regexp_count(t, F.lit(CAPS_PATTERN)).cast("double") / words,
-        "text_has_html": t.rlike(HTML_PATTERN).cast("double"),
-        "text_urgency_kw": keyword_score(tl, URGENCY_WORDS),
-        "text_financial_kw": keyword_score(tl, FINANCIAL_WORDS),
-        "text_action_kw": keyword_score(tl, ACTION_WORDS),
-        "text_threat_kw": keyword_score(tl, THREAT_WORDS),
-        "text_prize_kw": keyword_score(tl, PRIZE_WORDS),
+        "text_exclamation_count": body["exclamations"],
+        "text_question_count": body["questions"],
+        "text_caps_ratio": body["caps"] / words,
+        "text_has_html": body["html"],
+        "text_urgency_kw": body["urgency"],
+        "text_financial_kw": body["financial"],
+        "text_action_kw": body["action"],
+        "text_threat_kw": body["threat"],
+        "text_prize_kw": body["prize"],
         "subject_len": F.length(s).cast("double"),
         "subject_exclamation": F.regexp_count(s, F.lit("!")).cast("double"),
         "subject_all_caps": ((F.upper(s) == s) & (F.length(s) > 3)).cast("double"),
@@ -94,5 +121,5 @@ def with_signals(
     }
     assert tuple(signals) == SIGNAL_NAMES
     out = base.withColumns(signals)
-    return out.drop("__t", "__s", "__d", "__u", "__has_name", "__tl", "__sl", "__chars", "__words")
+    return out.drop("__t", "__s", "__d", "__u", "__has_name", "__b", "__sl", "__chars")
 

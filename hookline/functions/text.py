@@ -19,19 +19,12 @@ from pyspark.sql import functions as F
 WS_CLASS = r"[\t-\r\x1c-\x20\x85\p{Z}]"
 NONWS_CLASS = r"[^\t-\r\x1c-\x20\x85\p{Z}]"
 
-# Leading and trailing whitespace; the lookbehind keeps a long inner run of
-# blanks from being rescanned for every start position.
-STRIP_PATTERN = r"\A" + WS_CLASS + r"+|(?<!" + WS_CLASS + r")" + WS_CLASS + r"++\z"
+# The same characters one by one, for trimming: it looks at the ends of a string only.
+WS_CHARS = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
 # URL pattern of the scoring path: http(s) links and bare www. hosts.
 URL_PATTERN = r"(?i)https?://" + NONWS_CLASS + r"+|www\." + NONWS_CLASS + r"+"
 
-# Whole words of two or more ASCII capitals, bounded by non-word characters.
-CAPS_PATTERN = r"(?<![\p{L}\p{N}_])[A-Z]{2,}(?![\p{L}\p{N}_])"
-
-# A tag-like span: '<' then a letter or '/', up to the next '>'.
-HTML_PATTERN = r"<[a-zA-Z/][^>]*>"
-
 # A domain after the '@' of an address.
 DOMAIN_PATTERN = r"@([A-Za-z0-9.\-]+\.[A-Za-z]{2,})"
 
@@ -41,7 +34,7 @@ LINES_PATTERN = r"\r\n|[\n\x0b\f\r\x1c-\x1e\x85\x{2028}\x{2029}]"
 
 def strip_ws(col: Column) -> Column:
     """Strip Python whitespace from both ends; null stays null."""
-    return F.regexp_replace(col, F.lit(STRIP_PATTERN), F.lit(""))
+    return F.btrim(col, F.lit(WS_CHARS))
 
 
 def word_count(col: Column) -> Column:
