@@ -198,3 +198,19 @@ def test_steps_do_not_grow_with_correlated_features(spark, monkeypatch):
         assert np.abs(full.T @ slope + theta * np.append(np.ones(width), penalty)).max() < 1e-6
     only = training.fit_together(df, width, [training.Fit(training.logistic, weight, 0.0, features=((0, 2), (5, 6)))], 2000)[0]
     assert set(np.flatnonzero(only[:-1])) == {0, 1, 5}
+
+
+def test_search_speeds_up_by_remembering_its_steps():
+    curvature = np.logspace(0, 4, 200)
+    slope = np.linspace(-1, 1, 200) * np.sqrt(curvature)
+    search, passes = training._lbfgs(np.zeros(200), 1000), 0
+    what, x = next(search)
+    while what:
+        passes += what == "loss"
+        answer = (0.5 * float(curvature @ x**2) - float(slope @ x), curvature * x - slope) if what == "loss" else lambda v: v / curvature.mean()
+        try:
+            what, x = search.send(answer)
+        except StopIteration as done:
+            what, x = "", done.value
+    assert np.allclose(x, slope / curvature, rtol=0, atol=1e-8)
+    assert passes < 1000
