@@ -214,3 +214,18 @@ def test_search_speeds_up_by_remembering_its_steps():
             what, x = "", done.value
     assert np.allclose(x, slope / curvature, rtol=0, atol=1e-8)
     assert passes < 1000
+
+
+def test_both_models_share_their_passes(spark, monkeypatch):
+    df, space, _, _ = _toy(spark)
+    rows = df.withColumn("fold", (F.col("row_id") % 3).cast("int")).persist()
+    single = [fit_logistic_regression(rows, space), *training.calibrated_svm(rows, space).folds]
+    calls, fit = [], training.fit_together
+    monkeypatch.setattr(training, "fit_together", lambda *args: calls.append(args) or fit(*args))
+    both = training.fit_both_models(rows, space)
+    assert len(calls) == 1
+    for a, b in zip(single, [*both["logreg"].folds, *both["svm"].folds], strict=True):
+        assert a.fold == b.fold
+        assert np.allclose([*a.weights, a.intercept, a.slope, a.offset], [*b.weights, b.intercept, b.slope, b.offset], rtol=1e-5, atol=1e-6)
+    one_label = training.fit_both_models(rows.where("label = 1"), space)
+    assert one_label["logreg"].folds[0].intercept == math.inf
